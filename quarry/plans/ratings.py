@@ -238,3 +238,48 @@ SELECT g.genre, COUNT(*) AS n_movies, CAST(SUM(r.n) AS BIGINT) AS n_ratings, SUM
 FROM r JOIN g ON g.id = r.movie_id WHERE g.genre <> ''
 GROUP BY g.genre
 """
+
+
+def rating_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quarry.operators import feed
+    (lines,) = _tables(spark, data_dir, "rating_lines")
+    return feed.rejected_lines(lines)
+
+
+def rating_lines_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid delivered lines, each (file_name, line_no) once, as typed rating rows."""
+    from quarry.operators import feed
+    (lines,) = _tables(spark, data_dir, "rating_lines")
+    return feed.valid_ratings(lines)
+
+
+# Delivered lines parsed: BOM and trailing CR dropped, split on '::', fields trimmed.
+FEED_CTE = r"""
+WITH once AS (SELECT DISTINCT ON (file_name, line_no) * FROM rating_lines),
+parsed AS (
+  SELECT file_name, line_no, value,
+         list_transform(string_split(regexp_replace(regexp_replace(value, '^\x{FEFF}', ''), '\r$', ''), '::'),
+                        x -> trim(x, ' ')) AS f
+  FROM once WHERE NOT regexp_full_match(value, '[ \t\n\r\f\x{0B}]*')),
+checked AS (
+  SELECT *, CASE
+    WHEN len(f) <> 4 THEN 'fields'
+    WHEN NOT (regexp_full_match(f[1], '[0-9]+') AND regexp_full_match(f[2], '[0-9]+')
+              AND regexp_full_match(f[4], '[0-9]+') AND regexp_full_match(f[3], '[0-9]+(\.[0-9]+)?'))
+      THEN 'format'
+    WHEN TRY_CAST(f[3] AS DOUBLE) NOT BETWEEN 0.5 AND 5
+         OR COALESCE(TRY_CAST(f[1] AS DECIMAL(38,0)), 2147483648) >= 2147483648
+         OR COALESCE(TRY_CAST(f[2] AS DECIMAL(38,0)), 2147483648) >= 2147483648 THEN 'range'
+    END AS reason
+  FROM parsed)
+""".replace(r"\r$", "' || chr(13) || '$")
+
+RATING_LINE_REJECTS_SQL = FEED_CTE + """
+SELECT file_name, line_no, value, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+RATING_LINES_VALID_SQL = FEED_CTE + """
+SELECT file_name, line_no, CAST(f[1] AS BIGINT) AS user_id, CAST(f[2] AS BIGINT) AS movie_id,
+       CAST(CAST(f[3] AS DOUBLE) AS FLOAT) AS rating, to_timestamp(CAST(f[4] AS BIGINT)) AS rated_at
+FROM checked WHERE reason IS NULL
+"""
