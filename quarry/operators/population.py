@@ -183,3 +183,22 @@ def report_rows(zips: DataFrame, state: str = "CA", min_pop: int = 40000, k: int
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def pop_quantiles(zips: DataFrame, probabilities: Sequence[float] = (0.5, 0.9),
+                  names: Sequence[str] = ("p50", "p90")) -> DataFrame:
+    """Per state, the exact record count ``n`` and approximate ``pop`` quantiles.
+
+    ``percentile_approx`` keeps a bounded summary per state, merged from partial
+    summaries of each task, so a large state never gathers into one sorted list.
+    """
+    from quarry.operators.sketches import quantiles
+    kept = zips.where(F.col("state").isNotNull() & F.col("pop").isNotNull())
+    return quantiles(kept, ["state"], "pop", probabilities, names, count_name="n")
+
+
+def distinct_cities(zips: DataFrame) -> DataFrame:
+    """Per state, the estimated number of distinct city names (HyperLogLog++)."""
+    from quarry.operators.sketches import distinct_estimate
+    kept = zips.where(F.col("state").isNotNull() & F.col("city").isNotNull())
+    return distinct_estimate(kept, ["state"], "city", "est_cities")

@@ -57,12 +57,10 @@ def frequent_items(items: DataFrame, column: str, support: float = 0.001,
     Counts are exact: a two-step hash aggregate with partial counts per task (so a
     hot item adds one row per task to the shuffle) and spilling when the distinct
     items outgrow memory. The total comes from the same shuffled counts (Spark
-    reuses the exchange) and joins as a single broadcast row. Every item with a
+    reuses the exchange) as a scalar subquery. Every item with a
     share of at least ``support`` is returned and nothing below ``support - error``.
     """
     counts = items.groupBy(F.col(column).alias("item")).agg(F.count(F.lit(1)).alias("est_count"))
-    total = counts.agg(F.sum("est_count").alias("_n"))
-    threshold = F.col("_n") * F.lit(support - error / 2)
-    return (counts.crossJoin(F.broadcast(total))
-            .where(F.col("est_count") >= threshold)
-            .select("item", "est_count"))
+    # the total is a scalar subquery: Spark runs it once and compares every row with its value
+    total = counts.agg(F.sum("est_count")).scalar()
+    return counts.where(F.col("est_count") >= total * F.lit(support - error / 2))

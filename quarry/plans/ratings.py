@@ -278,8 +278,68 @@ RATING_LINE_REJECTS_SQL = FEED_CTE + """
 SELECT file_name, line_no, value, reason FROM checked WHERE reason IS NOT NULL
 """
 
-RATING_LINES_VALID_SQL = FEED_CTE + """
+_VALID_LINES = """
 SELECT file_name, line_no, CAST(f[1] AS BIGINT) AS user_id, CAST(f[2] AS BIGINT) AS movie_id,
        CAST(CAST(f[3] AS DOUBLE) AS FLOAT) AS rating, to_timestamp(CAST(f[4] AS BIGINT)) AS rated_at
 FROM checked WHERE reason IS NULL
 """
+
+RATING_LINES_VALID_SQL = FEED_CTE + _VALID_LINES
+
+
+def ratings_conform(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Typed usable ratings; rows with a missing, NaN or out-of-range rating are
+    written to ``quarantine_path`` (a fresh folder below the checkpoint root by default)."""
+    from quarry.session import run_folder
+    (ratings,) = _tables(spark, data_dir, "ratings")
+    quarantine_path = quarantine_path or run_folder(spark, "ratings_quarantine")
+    rt.unusable(ratings).write.mode("errorifexists").parquet(quarantine_path)
+    return rt.conformed_usable(ratings)
+
+
+def load_movie_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Movie documents from JSON lines under the declared schema ``id int, title string,
+    genre_concat string``: a title stored as a JSON number comes back as its digits."""
+    from quarry.sources.files import read_json_lines
+    return read_json_lines(spark, path, MOVIE_DOCUMENT_SCHEMA)
+
+
+MOVIE_DOCUMENT_SCHEMA = "id int, title string, genre_concat string"
+
+
+def rating_lines_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load the delivered rating lines into ``store`` (new files only) and return the loaded rows."""
+    from quarry.plans import feeds
+    from quarry.session import run_folder
+    (lines,) = _tables(spark, data_dir, "rating_lines")
+    return feeds.ingest(lines, store or run_folder(spark, "rating_store"))
+
+
+def ratings_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the delivered lines into the rating store, one current row per (user, movie).
+
+    Without ``store`` a fresh store is started from the usable ``ratings`` rows.
+    """
+    from quarry.plans import feeds
+    from quarry.session import run_folder
+    ratings, lines = _tables(spark, data_dir, "ratings", "rating_lines")
+    if store is None:
+        store = run_folder(spark, "rating_store")
+        feeds.seed_store(store, ratings)
+    feeds.upsert(spark, store, lines)
+    return feeds.current_ratings(spark, store)
+
+
+RATINGS_CONFORM_SQL = f"""
+SELECT CAST(user_id AS INTEGER) AS user_id, CAST(movie_id AS INTEGER) AS movie_id, rating
+FROM ratings WHERE {_USABLE}
+"""
+
+RATINGS_UPSERT_SQL = FEED_CTE + ", valid AS (" + _VALID_LINES + ")" + f"""
+SELECT user_id, movie_id, rating, rated_at FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id, movie_id
+                               ORDER BY rated_at DESC NULLS LAST, rating DESC) AS rn
+  FROM (SELECT user_id, movie_id, rating, rated_at FROM ratings WHERE {_USABLE}
+        UNION ALL SELECT user_id, movie_id, rating, rated_at FROM valid))
+WHERE rn = 1
+"""

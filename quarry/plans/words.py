@@ -84,3 +84,35 @@ SELECT source, word, COUNT(*) AS count FROM kept GROUP BY source, word
 WORD_COUNT_LINES_SQL = _TOKENS_CTE + """
 SELECT '(' || word || ',' || CAST(COUNT(*) AS VARCHAR) || ')' AS value FROM kept GROUP BY word
 """
+
+
+def load_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files below ``path``, one ``value`` row each."""
+    from quarry.sources.files import read_text_lines
+    return read_text_lines(spark, path).select("value")
+
+
+def save_word_counts(counts: DataFrame, out_path: str) -> DataFrame:
+    """Write ``(word,count)`` lines to the new folder ``out_path`` and return them read back.
+
+    The write fails when the folder already exists, so a finished run is never
+    overwritten by accident.
+    """
+    from quarry.sources.files import read_text_lines, write_text_lines
+    write_text_lines(words.count_lines(counts), out_path)
+    return read_text_lines(counts.sparkSession, out_path)
+
+
+def word_frequency_job(spark: SparkSession, in_path: str, out_path: str, k: int = 10) -> DataFrame:
+    """Read text files, count cleaned words, show the ``k`` most frequent and save every count.
+
+    Returns the counts as read back from ``out_path``'s lines, parsed into
+    ``word, count``: a word is everything between the first ``(`` and the last comma.
+    """
+    counts = words.word_count(load_text_lines(spark, in_path))
+    words.top_words(counts, k).show(k, truncate=False)
+    saved = save_word_counts(counts, out_path)
+    return saved.selectExpr(
+        "substring(value, 2, length(value) - 2) AS body").selectExpr(
+        "substring(body, 1, length(body) - locate(',', reverse(body))) AS word",
+        "CAST(substring_index(body, ',', -1) AS BIGINT) AS count")

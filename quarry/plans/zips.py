@@ -99,3 +99,35 @@ WHERE state IN ('CA', 'NY', 'TX') AND city IS NOT NULL
   AND (city LIKE 'S%' OR city LIKE '%AN%' OR regexp_full_match(city, '[B-D][A-Z ]*R'))
   AND pop BETWEEN 1000 AND 50000
 """
+
+
+def zip_pop_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pop.pop_quantiles(zip_table(spark, data_dir))
+
+
+def state_distinct_cities_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pop.distinct_cities(zip_table(spark, data_dir))
+
+
+def load_zip_records(spark: SparkSession, path: str) -> DataFrame:
+    """ZIP records from JSON lines under an inferred schema, ``_id`` renamed to ``zip``.
+
+    Inference reads the data once more; it is what the records promise nothing
+    else about. ``zip`` stays text (a JSON string keeps its leading zeros).
+    """
+    from quarry.sources.files import read_json_lines
+    records = read_json_lines(spark, path)
+    return pop.rename_zip(records).select("zip", "city", "loc", "pop", "state")
+
+
+def zip_reports(zips_df: DataFrame, state: str = "CA", min_pop: int = 40000, k: int = 10,
+                show: bool = False) -> DataFrame:
+    """The four stacked top-k reports; with ``show`` also prints the language table and each report."""
+    if show:
+        pop.language_shares(zips_df.sparkSession).show()
+        pop.populous_zips(zips_df, min_pop, k).show(k, truncate=False)
+        pop.state_population(zips_df, k).show(k, truncate=False)
+        pop.state_city_population(zips_df, state, k).show(k, truncate=False)
+        pop.city_population(zips_df, k).show(k, truncate=False)
+    return pop.report_rows(zips_df, state, min_pop, k)
+
