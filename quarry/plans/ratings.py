@@ -259,7 +259,7 @@ WITH once AS (SELECT DISTINCT ON (file_name, line_no) * FROM rating_lines),
 parsed AS (
   SELECT file_name, line_no, value,
          list_transform(string_split(regexp_replace(regexp_replace(value, '^\x{FEFF}', ''), '\r$', ''), '::'),
-                        x -> trim(x, ' ')) AS f
+                        lambda x: trim(x, ' ')) AS f
   FROM once WHERE NOT regexp_full_match(value, '[ \t\n\r\f\x{0B}]*')),
 checked AS (
   SELECT *, CASE
