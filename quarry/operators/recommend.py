@@ -28,7 +28,7 @@ ALS_SEED = 42
 GRID = ((10, 20, 0.1), (10, 20, 0.01), (12, 20, 0.1), (12, 20, 0.01))
 
 # Users with at most this many rated movies get their top k from the model's
-# blocked top-(k + this) search; heavier users get a search as deep as they need.
+# blocked top-(k + this) search; heavier users get searches of doubling depth.
 RATED_MARGIN = 50
 
 
@@ -128,22 +128,30 @@ def top_k_per_user(model: ALSModel, users: DataFrame, rated: DataFrame, k: int =
     ``rated`` holds the (user_id, movie_id) pairs to leave out. The model's
     blocked top-n search scores user blocks against item blocks and keeps a
     bounded heap per user, never materialising all pairs. A user who rated r
-    movies needs the top k + r; users with r <= ``margin`` share one search of
-    depth k + margin, and the heavier ones get a second search as deep as the
-    heaviest of them needs, so every user's answer is exact.
+    movies needs the top k + r. Users are put in tiers by r: r <= ``margin``,
+    then r <= 2 * margin, 4 * margin and so on; each tier gets one search of the
+    depth its bound needs, so every user's answer is exact and no user's list is
+    more than twice as deep as it needs to be, however heavy the heaviest user.
     """
     items = model.itemFactors.select(F.col("id").alias("movie_id"))
     known = users.select("user_id").distinct()
     per_user = (rated.join(items, "movie_id", "left_semi").groupBy("user_id")
                 .agg(F.count_distinct("movie_id").alias("n_rated")))
-    tiers = known.join(per_user, "user_id", "left").fillna(0, ["n_rated"])
-    light = tiers.where(F.col("n_rated") <= margin).select("user_id")
-    heavy = tiers.where(F.col("n_rated") > margin)
-    depth = heavy.agg(F.max("n_rated")).first()[0]
-    parts = [model.recommendForUserSubset(light, k + margin)]
-    if depth is not None:
-        parts.append(model.recommendForUserSubset(heavy.select("user_id"), k + int(depth)))
-    recs = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    # tier t holds users with margin * 2^(t-1) < r <= margin * 2^t (tier 0: r <= margin)
+    tier = F.when(F.col("n_rated") <= margin, F.lit(0)).otherwise(
+        F.ceil(F.log2(F.col("n_rated") / F.lit(float(margin)))).cast("int"))
+    tiers = (known.join(per_user, "user_id", "left").fillna(0, ["n_rated"])
+             .withColumn("tier", tier)
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    present = sorted(r["tier"] for r in tiers.select("tier").distinct().collect())
+    parts = [model.recommendForUserSubset(tiers.where(F.col("tier") == t).select("user_id"),
+                                          k + margin * 2 ** t)
+             for t in present]
+    if not parts:
+        parts = [model.recommendForUserSubset(known, k + margin)]
+    recs = parts[0]
+    for part in parts[1:]:
+        recs = recs.unionByName(part)
     flat = recs.select("user_id", F.explode("recommendations").alias("r")).select(
         "user_id", F.col("r.movie_id").alias("movie_id"), F.col("r.rating").alias("prediction"))
     unrated = flat.join(rated.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"],
