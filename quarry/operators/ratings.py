@@ -22,6 +22,9 @@ from quarry.functions.genres import genre_set, split_genres
 from quarry.functions.ratings import (DEFAULT_SEED, DEFAULT_WEIGHTS, SPLIT_NAMES, int_id, split_label,
                                       usable_rating)
 
+# A side of a pairing is broadcast only when a count shows it has at most this many rows.
+BROADCAST_ROWS = 1_000_000
+
 
 def usable(ratings: DataFrame) -> DataFrame:
     """Rows with a present, non-NaN rating from 0.5 to 5 stars (repeats kept)."""
@@ -152,11 +155,20 @@ def personal_users(personal: DataFrame) -> DataFrame:
 def personal_candidates(ratings: DataFrame, personal: DataFrame) -> DataFrame:
     """Every (personal user, pool movie) pair the user has not rated.
 
-    The output is all such pairs by definition; the users side is the small
-    table of hand-entered accounts and is broadcast to the pool.
+    The output is all such pairs by definition, so its size is users x pool.
+    The side proven small by a count (at most ``BROADCAST_ROWS`` rows; usually
+    the hand-entered accounts) is broadcast to the other; when neither is,
+    Spark pairs them without a broadcast.
     """
     users = personal_users(personal)
-    pairs = rated_movies(ratings, personal).crossJoin(F.broadcast(users))
+    pool = rated_movies(ratings, personal)
+    n_users = users.count()
+    if n_users <= BROADCAST_ROWS:
+        pairs = pool.crossJoin(F.broadcast(users))
+    elif pool.count() <= BROADCAST_ROWS:
+        pairs = users.crossJoin(F.broadcast(pool))
+    else:
+        pairs = pool.crossJoin(users)
     return (pairs.join(rated_by(ratings, personal, users), ["user_id", "movie_id"], "left_anti")
             .select("user_id", "movie_id"))
 
