@@ -27,6 +27,9 @@ ALS_SEED = 42
 # Grid of the tuning job, in tie-break order: rank 10 or 12, regParam 0.1 or 0.01.
 GRID = ((10, 20, 0.1), (10, 20, 0.01), (12, 20, 0.1), (12, 20, 0.01))
 
+# Item factors up to this size (items x rank x 4 bytes) are broadcast for per-user top k.
+ITEM_BROADCAST_BYTES = 256 * 1024 * 1024
+
 # Users with at most this many rated movies get their top k from the model's
 # blocked top-(k + this) search; heavier users get searches of doubling depth.
 RATED_MARGIN = 50
@@ -78,35 +81,51 @@ def evaluate(model: ALSModel, rows: DataFrame) -> tuple[float | None, int]:
     return r["rmse"], int(r["n_scored"])
 
 
-def grid_search(train: DataFrame, validation: DataFrame, grid: Iterable[Sequence] = GRID,
-                num_blocks: int | None = None) -> DataFrame:
-    """Fit each grid point on ``train`` and score ``validation``; one row per point.
+def fit_grid(train: DataFrame, validation: DataFrame, grid: Iterable[Sequence] = GRID,
+             num_blocks: int | None = None, parallelism: int = 4) -> tuple[DataFrame, ALSModel]:
+    """Fit each grid point on ``train`` and score ``validation``: (one row per point, best model).
 
-    The winner (``is_best``) has the lowest validation RMSE; a point without a
+    Up to ``parallelism`` points are fitted at once as concurrent Spark jobs,
+    so the cluster stays busy while one fit waits on its stragglers. The
+    winner (``is_best``) has the lowest validation RMSE; a point without a
     score never wins and the earlier point wins a tie. Raises when no point has
     a validation score.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = train.sparkSession
+    points = [Params(int(rank), int(max_iter), float(reg)) for rank, max_iter, reg in grid]
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     validation = validation.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def run(p: Params) -> tuple[ALSModel, float | None, int]:
+        model = fit(train, p, num_blocks)
+        err, n = evaluate(model, validation)
+        return model, err, n
+
     try:
-        rows = []
-        for rank, max_iter, reg in grid:
-            model = fit(train, Params(int(rank), int(max_iter), float(reg)), num_blocks)
-            err, n = evaluate(model, validation)
-            rows.append((int(rank), int(max_iter), float(reg), err, n))
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(points)))) as pool:
+            results = list(pool.map(run, points))
     finally:
         train.unpersist()
         validation.unpersist()
-    scored = [i for i, r in enumerate(rows) if r[3] is not None and r[3] == r[3]]
+    scored = [i for i, (_, err, _) in enumerate(results) if err is not None and err == err]
     if not scored:
         raise ValueError("no grid point produced a validation score: the validation split "
                          "shares no user and movie with the training input")
-    best = min(scored, key=lambda i: (rows[i][3], i))
-    out = [(*r, i == best) for i, r in enumerate(rows)]
-    return spark.createDataFrame(
+    best = min(scored, key=lambda i: (results[i][1], i))
+    out = [(p.rank, p.max_iter, p.reg_param, err, n, i == best)
+           for i, (p, (_, err, n)) in enumerate(zip(points, results))]
+    table = spark.createDataFrame(
         out, "rank int, max_iter int, reg_param double, validation_rmse double, "
              "n_scored bigint, is_best boolean")
+    return table, results[best][0]
+
+
+def grid_search(train: DataFrame, validation: DataFrame, grid: Iterable[Sequence] = GRID,
+                num_blocks: int | None = None, parallelism: int = 4) -> DataFrame:
+    """Fit each grid point on ``train`` and score ``validation``; one row per point (see :func:`fit_grid`)."""
+    return fit_grid(train, validation, grid, num_blocks, parallelism)[0]
 
 
 def best_params(grid: DataFrame) -> Params:
@@ -122,9 +141,142 @@ def top_k(scored: DataFrame, k: int) -> DataFrame:
 
 
 def top_k_per_user(model: ALSModel, users: DataFrame, rated: DataFrame, k: int = 10,
-                   margin: int = RATED_MARGIN) -> DataFrame:
+                   margin: int = RATED_MARGIN,
+                   max_broadcast_bytes: int = ITEM_BROADCAST_BYTES) -> DataFrame:
     """Each user's ``k`` best movies that the user has not rated: ``user_id, rank, movie_id, prediction``.
 
+    ``rated`` holds the (user_id, movie_id) pairs to leave out; ties in
+    prediction go to the smaller movie_id and NaN predictions never rank.
+    When the item factors are proven small (items x rank x 4 bytes at most
+    ``max_broadcast_bytes``) they are broadcast and each task scores its users
+    against them with the user's rated movies masked out
+    (:func:`top_k_per_user_masked`); otherwise the blocked MLlib search of
+    :func:`top_k_per_user_tiered` runs. Both are exact.
+    """
+    n_items = model.itemFactors.count()
+    if n_items * model.rank * 4 <= max_broadcast_bytes:
+        return top_k_per_user_masked(model, users, rated, k)
+    return top_k_per_user_tiered(model, users, rated, k, margin)
+
+
+def top_k_per_user_masked(model: ALSModel, users: DataFrame, rated: DataFrame,
+                          k: int = 10) -> DataFrame:
+    """Per-user top k against broadcast item factors, rated movies masked out.
+
+    Each user row carries its factor vector and its distinct rated movies
+    (at most the catalogue, which the caller has bounded). ``mapInPandas``
+    multiplies batches of users with the item matrix in slices, keeps a
+    running top k per user, and emits k rows per user: the work is users x
+    items multiply-adds spread over all tasks, with no pair table and no deep
+    per-user heap.
+    """
+    import numpy as np
+
+    spark = users.sparkSession
+    items = model.itemFactors.orderBy("id").toArrow()
+    ids = items.column("id").to_numpy().astype(np.int64)
+    mat = (items.column("features").combine_chunks().flatten().to_numpy()
+           .astype(np.float32).reshape(len(ids), model.rank))
+    shared = spark.sparkContext.broadcast((ids, mat))
+    rated_lists = (rated.select("user_id", "movie_id").distinct()
+                   .groupBy("user_id").agg(F.collect_list("movie_id").alias("rated")))
+    left = (users.select("user_id").distinct()
+            .join(model.userFactors.select(F.col("id").alias("user_id"), "features"), "user_id")
+            .join(rated_lists, "user_id", "left"))
+
+    def score(batches):
+        item_ids, item_mat = shared.value
+        for pdf in batches:
+            yield _masked_top_k(pdf, item_ids, item_mat, k)
+
+    return (left.mapInPandas(score, "user_id int, rank int, movie_id int, prediction float")
+            .select("user_id", "rank", "movie_id", "prediction"))
+
+
+def _masked_top_k(pdf, item_ids, item_mat, k: int, rows: int = 256, cols: int = 65536):
+    """The k best unrated items of each user in ``pdf`` as a pandas frame.
+
+    Users are taken ``rows`` at a time and items ``cols`` at a time, so one
+    score block holds at most rows x cols floats whatever the catalogue size.
+    """
+    import numpy as np
+    import pandas as pd
+
+    n_items = len(item_ids)
+    frames = []
+    for lo in range(0, len(pdf), rows):
+        part = pdf.iloc[lo:lo + rows]
+        n = len(part)
+        users = np.stack(part["features"].to_numpy()).astype(np.float32)
+        rated_r, rated_c = _rated_positions(part["rated"].to_numpy(), item_ids)
+        best_s = np.empty((n, 0), dtype=np.float32)
+        best_i = np.empty((n, 0), dtype=np.int64)
+        for c0 in range(0, n_items, cols):
+            c1 = min(c0 + cols, n_items)
+            s = users @ item_mat[c0:c1].T
+            s[np.isnan(s)] = -np.inf
+            hit = (rated_c >= c0) & (rated_c < c1)
+            s[rated_r[hit], rated_c[hit] - c0] = -np.inf
+            best_s, best_i = _keep_best(
+                np.concatenate([best_s, s], axis=1),
+                np.concatenate([best_i, np.broadcast_to(item_ids[c0:c1], s.shape)], axis=1), k)
+        ok = np.isfinite(best_s)
+        width = best_s.shape[1]
+        frames.append(pd.DataFrame({
+            "user_id": np.repeat(part["user_id"].to_numpy().astype(np.int32), width)[ok.ravel()],
+            "rank": np.tile(np.arange(1, width + 1, dtype=np.int32), n)[ok.ravel()],
+            "movie_id": best_i[ok].astype(np.int32),
+            "prediction": best_s[ok].astype(np.float32)}))
+    if not frames:
+        return pd.DataFrame({"user_id": pd.Series(dtype="int32"), "rank": pd.Series(dtype="int32"),
+                             "movie_id": pd.Series(dtype="int32"),
+                             "prediction": pd.Series(dtype="float32")})
+    return pd.concat(frames, ignore_index=True)
+
+
+def _rated_positions(rated_lists, item_ids):
+    """(row, column) positions in the score block of every rated item that has factors."""
+    import numpy as np
+
+    rows, cols = [], []
+    for r, rated in enumerate(rated_lists):
+        if rated is None or len(rated) == 0:
+            continue
+        rated = np.asarray(rated, dtype=np.int64)
+        pos = np.searchsorted(item_ids, rated)
+        inside = pos < len(item_ids)
+        pos, rated = pos[inside], rated[inside]
+        pos = pos[item_ids[pos] == rated]
+        rows.append(np.full(len(pos), r, dtype=np.int64))
+        cols.append(pos)
+    if not rows:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    return np.concatenate(rows), np.concatenate(cols)
+
+
+def _keep_best(s, ids, k: int):
+    """Each row's k best (score desc, id asc) entries of ``s`` and ``ids``, in that order."""
+    import numpy as np
+
+    if s.shape[1] > k:
+        part = np.argpartition(-s, k - 1, axis=1)[:, :k]
+        top_s = np.take_along_axis(s, part, axis=1)
+        top_i = np.take_along_axis(ids, part, axis=1)
+        kth = top_s.min(axis=1)
+        # where the k-th score is shared, argpartition picked arbitrarily among the tied entries
+        for r in np.nonzero((s >= kth[:, None]).sum(axis=1) > k)[0]:
+            cand = np.nonzero(s[r] >= kth[r])[0]
+            pick = cand[np.lexsort((ids[r, cand], -s[r, cand]))[:k]]
+            top_s[r], top_i[r] = s[r, pick], ids[r, pick]
+        s, ids = top_s, top_i
+    order = np.lexsort((ids, -s), axis=1)
+    return np.take_along_axis(s, order, axis=1), np.take_along_axis(ids, order, axis=1)
+
+
+def top_k_per_user_tiered(model: ALSModel, users: DataFrame, rated: DataFrame, k: int = 10,
+                          margin: int = RATED_MARGIN) -> DataFrame:
+    """Per-user top k by MLlib's blocked top-n search, for catalogues too large to broadcast.
+
     ``rated`` holds the (user_id, movie_id) pairs to leave out. The model's
     blocked top-n search scores user blocks against item blocks and keeps a
     bounded heap per user, never materialising all pairs. A user who rated r

@@ -45,8 +45,13 @@ def als_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune(ratings: DataFrame, personal: DataFrame, labelled: DataFrame) -> DataFrame:
-    return rec.grid_search(rt.training_input(labelled, personal),
-                           rt.split_rows(labelled, "validation"))
+    return tune_models(ratings, personal, labelled)[0]
+
+
+def tune_models(ratings: DataFrame, personal: DataFrame, labelled: DataFrame):
+    """(grid table, winning model) of the grid fitted on train plus personal ratings."""
+    return rec.fit_grid(rt.training_input(labelled, personal),
+                        rt.split_rows(labelled, "validation"))
 
 
 def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +59,16 @@ def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout(ratings: DataFrame, personal: DataFrame, labelled: DataFrame,
-            grid: DataFrame) -> DataFrame:
-    """One row: the winner's parameters, baseline and test RMSE, and the percent gain."""
+            grid: DataFrame, model=None) -> DataFrame:
+    """One row: the winner's parameters, baseline and test RMSE, and the percent gain.
+
+    ``model`` is the winner already fitted by the grid; without it the winner
+    is fitted again from the grid's parameters.
+    """
     spark = ratings.sparkSession
     best = rec.best_params(grid)
-    model = rec.fit(rt.training_input(labelled, personal), best)
+    if model is None:
+        model = rec.fit(rt.training_input(labelled, personal), best)
     test_rmse, n_scored = rec.evaluate(model, rt.split_rows(labelled, "test"))
     base = rt.mean_baseline(labelled).first()
     row = spark.createDataFrame(
@@ -73,7 +83,8 @@ def holdout(ratings: DataFrame, personal: DataFrame, labelled: DataFrame,
 
 def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings, personal, labelled = _inputs(spark, data_dir)
-    return holdout(ratings, personal, labelled, tune(ratings, personal, labelled))
+    grid, model = tune_models(ratings, personal, labelled)
+    return holdout(ratings, personal, labelled, grid, model)
 
 
 def refit(ratings: DataFrame, personal: DataFrame, params: rec.Params):
@@ -148,9 +159,9 @@ def movie_recommendation_job(spark: SparkSession, data_dir: str, store: str | No
     ratings, personal, labelled = _inputs(spark, data_dir)
     rt.split_counts(labelled).show()
     rt.mean_baseline(labelled).show()
-    grid = tune(ratings, personal, labelled)
+    grid, best_model = tune_models(ratings, personal, labelled)
     grid.show()
-    holdout(ratings, personal, labelled, grid).show(truncate=False)
+    holdout(ratings, personal, labelled, grid, best_model).show(truncate=False)
     model = refit(ratings, personal, rec.best_params(grid))
     store = store or run_folder(spark, "recommendations")
     saved = save_recommendations(scored_candidates(model, ratings, personal, 0), store)

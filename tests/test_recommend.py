@@ -39,11 +39,13 @@ def brute_force_top_k(spark, model, ratings, k):
     return {u: sorted(v, key=lambda t: (-t[0], t[1]))[:k] for u, v in by_user.items()}
 
 
-@pytest.mark.parametrize("margin", [1, 3, 50])
-def test_top_k_per_user_matches_brute_force(spark, small_model, margin):
+@pytest.mark.parametrize("margin,max_bytes", [(1, 0), (3, 0), (50, 0), (50, 1 << 20)])
+def test_top_k_per_user_matches_brute_force(spark, small_model, margin, max_bytes):
+    # max_bytes 0 forces the blocked search; 1 MiB lets the item factors be broadcast
     ratings, model = small_model
     k = 5
-    got = rec.top_k_per_user(model, ratings.select("user_id"), ratings, k, margin).collect()
+    got = rec.top_k_per_user(model, ratings.select("user_id"), ratings, k, margin,
+                             max_bytes).collect()
     expected = brute_force_top_k(spark, model, ratings, k)
     by_user: dict[int, list] = {}
     for r in got:
@@ -83,3 +85,27 @@ def test_scored_rmse_is_exact(spark):
     r = rec.scored_rmse(scored).first()
     assert r["n_scored"] == 3
     assert math.isclose(r["rmse"], math.sqrt((1 + 0 + 4) / 3))
+
+
+def test_masked_top_k_slices_and_ties():
+    import numpy as np
+    import pandas as pd
+
+    rnd = np.random.default_rng(3)
+    item_ids = np.array([2, 5, 7, 8, 11, 13, 20], dtype=np.int64)
+    item_mat = rnd.integers(-2, 3, size=(7, 2)).astype(np.float32)   # small integers: many ties
+    item_mat[4] = np.nan                                             # an item that cannot score
+    users = rnd.integers(-2, 3, size=(5, 2)).astype(np.float32)
+    rated = [[5, 99], None, [], [2, 5, 7, 8, 11, 13], [20]]          # 99 has no factors
+    pdf = pd.DataFrame({"user_id": np.arange(5), "features": list(users), "rated": rated})
+    got = rec._masked_top_k(pdf, item_ids, item_mat, k=3, rows=2, cols=3)
+    for u in range(5):
+        cand = []
+        for j, m in enumerate(item_ids):
+            p = float(users[u] @ item_mat[j])
+            if not np.isnan(p) and int(m) not in (rated[u] or []):
+                cand.append((-p, int(m)))
+        want = [m for _, m in sorted(cand)[:3]]
+        have = got[got.user_id == u].sort_values("rank")
+        assert list(have.movie_id) == want
+        assert list(have["rank"]) == list(range(1, len(want) + 1))
