@@ -22,9 +22,11 @@ from quarry.operators import ratings as rt
 from quarry.operators import words
 from quarry.sources import stores
 
-# Late rows are placed in their own hour as long as they trail the newest
-# event time by less than this; older state is dropped.
-HOURLY_LATENESS = "31 days"
+# How late a row may trail the newest event time and still be counted. None (the
+# default) keeps every hour's state, so no row is ever dropped however late: the
+# state is one small row per hour seen (under 9,000 a year). A duration such as
+# "31 days" sets a watermark that bounds the state and drops rows older than it.
+HOURLY_LATENESS: str | None = None
 
 
 def _write_batch(table: str):
@@ -74,10 +76,16 @@ def movie_stats_updates(ratings: DataFrame) -> DataFrame:
 MOVIE_STATS_SCHEMA = "movie_id bigint, n_ratings bigint, avg_rating double"
 
 
-def hourly_updates(ratings: DataFrame, lateness: str = HOURLY_LATENESS) -> DataFrame:
-    """Running count and mean of usable ratings per UTC hour of ``rated_at``."""
+def hourly_updates(ratings: DataFrame, lateness: str | None = HOURLY_LATENESS) -> DataFrame:
+    """Running count and mean of usable ratings per UTC hour of ``rated_at``.
+
+    A late row updates its own hour's running values; with ``lateness`` set,
+    rows trailing the newest event time by more than it are dropped.
+    """
     usable = rt.usable(ratings).where(F.col("rated_at").isNotNull())
-    return (usable.withWatermark("rated_at", lateness)
+    if lateness:
+        usable = usable.withWatermark("rated_at", lateness)
+    return (usable
             .groupBy(F.window("rated_at", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("n_ratings"),
                  F.avg(F.col("rating").cast("double")).alias("avg_rating"))
