@@ -145,39 +145,46 @@ def language_shares(spark) -> DataFrame:
 
 
 def report_rows(zips: DataFrame, state: str = "CA", min_pop: int = 40000, k: int = 10) -> DataFrame:
-    """The four top-k reports stacked into one table (report, rank, state, city, zip, ...)."""
-    def ranked(df: DataFrame, name: str) -> DataFrame:
-        # each input already holds at most k rows in report order; rank them in that order
-        w = Window.orderBy(F.col("_order"))
+    """The four top-k reports stacked into one table (report, rank, state, city, zip, ...).
+
+    The three grouped reports all derive from one (state, city) aggregate: a
+    state's population is the sum over its cities, one state's cities are a
+    filter of it, and nationwide cities re-group it by name. Each branch combines
+    per task before its shuffle, Catalyst prunes each branch's scan to the
+    columns it needs and pushes the state filter into the scan.
+    """
+    z = _zip_col(zips)
+    groups = zips.groupBy("state", "city").agg(F.count(z).alias("num_zips"),
+                                               F.sum("pop").alias("population"))
+
+    def ranked(df: DataFrame, name: str, *order: Column) -> DataFrame:
+        # each input holds at most k rows; rank them in report order
         return (df.withColumn("report", F.lit(name))
-                .withColumn("rank", F.row_number().over(w).cast("int")))
-
-    def ordered(df: DataFrame, *keys: Column) -> DataFrame:
-        w = Window.orderBy(*keys)
-        return df.withColumn("_order", F.row_number().over(w))
-
-    big = ordered(populous_zips(zips, min_pop, k),
-                  F.desc("pop"), F.asc("zip"))
-    states = ordered(state_population(zips, k),
-                     F.desc_nulls_last("population"), F.asc_nulls_first("state"))
-    ca = ordered(state_city_population(zips, state, k),
-                 F.desc_nulls_last("population"), F.asc_nulls_first("city"))
-    cities = ordered(city_population(zips, k),
-                     F.desc_nulls_last("population"), F.asc_nulls_first("city"))
+                .withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")))
+
+    pop_order = (F.desc_nulls_last("population"),)
+    big = populous_zips(zips, min_pop, k)
+    states = (groups.groupBy("state").agg(F.sum("population").alias("population"))
+              .orderBy(*pop_order, F.asc_nulls_first("state")).limit(k))
+    one_state = (groups.where(F.col("state") == F.lit(state)).select("city", "num_zips", "population")
+                 .orderBy(*pop_order, F.asc_nulls_first("city")).limit(k))
+    cities = (groups.groupBy("city").agg(F.sum("num_zips").alias("num_zips"),
+                                         F.sum("population").alias("population"))
+              .orderBy(*pop_order, F.asc_nulls_first("city")).limit(k))
     null_s, null_l = F.lit(None).cast("string"), F.lit(None).cast("bigint")
     parts = [
-        ranked(big, "populous_zips").select("report", "rank", "state", "city", "zip",
-                                             null_l.alias("num_zips"),
-                                             F.col("pop").alias("population")),
-        ranked(states, "state_population").select("report", "rank", "state",
-                                                  null_s.alias("city"), null_s.alias("zip"),
-                                                  null_l.alias("num_zips"), "population"),
-        ranked(ca, "ca_city_population").select("report", "rank", F.lit(state).alias("state"),
-                                                "city", null_s.alias("zip"), "num_zips",
-                                                "population"),
-        ranked(cities, "city_population").select("report", "rank", null_s.alias("state"),
-                                                 "city", null_s.alias("zip"), "num_zips",
-                                                 "population"),
+        ranked(big, "populous_zips", F.desc("pop"), F.asc("zip"))
+        .select("report", "rank", "state", "city", "zip", null_l.alias("num_zips"),
+                F.col("pop").alias("population")),
+        ranked(states, "state_population", *pop_order, F.asc_nulls_first("state"))
+        .select("report", "rank", "state", null_s.alias("city"), null_s.alias("zip"),
+                null_l.alias("num_zips"), "population"),
+        ranked(one_state, "ca_city_population", *pop_order, F.asc_nulls_first("city"))
+        .select("report", "rank", F.lit(state).alias("state"), "city", null_s.alias("zip"),
+                "num_zips", "population"),
+        ranked(cities, "city_population", *pop_order, F.asc_nulls_first("city"))
+        .select("report", "rank", null_s.alias("state"), "city", null_s.alias("zip"),
+                "num_zips", "population"),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -185,6 +192,15 @@ def report_rows(zips: DataFrame, state: str = "CA", min_pop: int = 40000, k: int
     return out
 
 
+# Columns each report shows, in the job's printout.
+REPORT_COLUMNS = {
+    "populous_zips": ["state", "city", "zip", "population"],
+    "state_population": ["state", "population"],
+    "ca_city_population": ["city", "num_zips", "population"],
+    "city_population": ["city", "num_zips", "population"],
+}
+
+
 def pop_quantiles(zips: DataFrame, probabilities: Sequence[float] = (0.5, 0.9),
                   names: Sequence[str] = ("p50", "p90")) -> DataFrame:
     """Per state, the exact record count ``n`` and approximate ``pop`` quantiles.

@@ -9,8 +9,10 @@ run them on DuckDB to check the Spark plans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import population as pop
+from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import read_table
 
 
@@ -122,12 +124,20 @@ def load_zip_records(spark: SparkSession, path: str) -> DataFrame:
 
 def zip_reports(zips_df: DataFrame, state: str = "CA", min_pop: int = 40000, k: int = 10,
                 show: bool = False) -> DataFrame:
-    """The four stacked top-k reports; with ``show`` also prints the language table and each report."""
-    if show:
-        pop.language_shares(zips_df.sparkSession).show()
-        pop.populous_zips(zips_df, min_pop, k).show(k, truncate=False)
-        pop.state_population(zips_df, k).show(k, truncate=False)
-        pop.state_city_population(zips_df, state, k).show(k, truncate=False)
-        pop.city_population(zips_df, k).show(k, truncate=False)
-    return pop.report_rows(zips_df, state, min_pop, k)
+    """The four stacked top-k reports; with ``show`` also prints the language table and each report.
 
+    When printing, the report rows are computed once and checkpointed into the
+    session's checkpoint folder, and each printed report is read from them, so
+    the records are not scanned again per report.
+    """
+    rows = pop.report_rows(zips_df, state, min_pop, k)
+    if not show:
+        return rows
+    spark = zips_df.sparkSession
+    ensure_checkpoint_dir(spark)
+    rows = rows.checkpoint()
+    pop.language_shares(spark).show()
+    for name, cols in pop.REPORT_COLUMNS.items():
+        (rows.where(F.col("report") == F.lit(name)).orderBy("rank")
+         .select(*cols).show(k, truncate=False))
+    return rows
