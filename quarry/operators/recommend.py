@@ -24,6 +24,9 @@ DEFAULT_MAX_ITER = 20
 DEFAULT_REG = 0.1
 ALS_SEED = 42
 
+# Upper bound on ALS user and item blocks, however many task slots there are.
+MAX_BLOCKS = 4096
+
 # Grid of the tuning job, in tie-break order: rank 10 or 12, regParam 0.1 or 0.01.
 GRID = ((10, 20, 0.1), (10, 20, 0.01), (12, 20, 0.1), (12, 20, 0.01))
 
@@ -55,8 +58,17 @@ def estimator(params: Params, num_blocks: int | None = None,
     return als
 
 
+def default_blocks(spark) -> int:
+    """User and item blocks for ALS: one per task slot of the cluster, at least 10.
+
+    MLlib's default of 10 blocks would leave all but 10 cores idle on a large
+    cluster; more blocks than slots only add shuffle files.
+    """
+    return max(10, min(spark.sparkContext.defaultParallelism, MAX_BLOCKS))
+
+
 def fit(train: DataFrame, params: Params, num_blocks: int | None = None) -> ALSModel:
-    return estimator(params, num_blocks).fit(train)
+    return estimator(params, num_blocks or default_blocks(train.sparkSession)).fit(train)
 
 
 def factors(model: ALSModel) -> DataFrame:

@@ -14,6 +14,7 @@ from quarry.functions.metrics import percent_improvement
 from quarry.operators import ratings as rt
 from quarry.operators import recommend as rec
 from quarry.session import ensure_checkpoint_dir, run_folder
+from quarry.sources import stores
 from quarry.sources.files import overwrite_store, read_store
 from quarry.sources.tables import read_table
 
@@ -115,8 +116,18 @@ def recommend_for_user(spark: SparkSession, data_dir: str, user_id: int = 0, k:
 
 
 def save_recommendations(scored: DataFrame, store: str, fmt: str = "parquet", **options: str) -> DataFrame:
-    """Replace the store with ``movie_id, prediction double`` rows and return it read back."""
+    """Replace the stored recommendations with ``movie_id, prediction double`` rows; return them read back.
+
+    With Parquet (the default) the rows become a new version of the store
+    folder and readers take the newest committed version, so nothing already
+    on disk is removed and a failed write is never read. Any other ``fmt``
+    (a document-store connector, JDBC, ...) is written through the data source's
+    own overwrite, which replaces the table or collection its options name.
+    """
     out = scored.select("movie_id", F.col("prediction").cast("double").alias("prediction"))
+    if fmt == "parquet" and not options:
+        stores.write_version(out, store)
+        return stores.read_current(scored.sparkSession, store)
     overwrite_store(out, store, fmt, **options)
     return read_store(scored.sparkSession, store, fmt, **options)
 

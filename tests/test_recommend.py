@@ -109,3 +109,15 @@ def test_masked_top_k_slices_and_ties():
         have = got[got.user_id == u].sort_values("rank")
         assert list(have.movie_id) == want
         assert list(have["rank"]) == list(range(1, len(want) + 1))
+
+
+def test_saved_recommendations_replace_earlier_ones(spark, scratch):
+    from quarry.plans.recommend import save_recommendations
+
+    store = scratch + "/recs"
+    first = spark.createDataFrame([(1, 4.5), (2, 3.0)], "movie_id int, prediction float")
+    second = spark.createDataFrame([(3, 2.5)], "movie_id int, prediction float")
+    save_recommendations(first, store)
+    got = save_recommendations(second, store)
+    assert [(r["movie_id"], r["prediction"]) for r in got.collect()] == [(3, 2.5)]
+    assert dict(got.dtypes)["prediction"] == "double"
