@@ -2,10 +2,10 @@
 
 Each job is a Structured Streaming aggregation in update mode: the state store
 (in the checkpoint folder) holds the running value of every key, and each
-micro-batch emits the keys it changed. ``foreachBatch`` writes those rows to
-``<table>/batch_id=<n>``, replacing that folder if the batch is replayed after
-a failure, so the table holds every emitted version exactly once and a key's
-current value is the one from its latest batch. Restarting from the same
+micro-batch emits the keys it changed. ``foreachBatch`` appends those rows to
+``<table>/batch_id=<n>``. A batch replayed after a failure recomputes the same
+rows from the same state version, so a second copy changes nothing: a key's
+current value is its row from the latest batch, and nothing is ever removed. Restarting from the same
 checkpoint resumes after the last committed batch: no row is lost or counted
 twice.
 """
@@ -32,7 +32,7 @@ HOURLY_LATENESS: str | None = None
 def _write_batch(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}"))
+         .write.mode("append").parquet(f"{table}/batch_id={batch_id}"))
     return write
 
 
