@@ -4,7 +4,8 @@ ALS partitions the rating matrix into user and item blocks and solves each
 block on its own task, shuffling only factor vectors between iterations; the
 checkpoint interval cuts the lineage of those iterations into the session's
 checkpoint folder, so a lost executor costs a few iterations, not the fit.
-Only per-model metrics (a handful of numbers) are brought to the driver.
+Only per-model metrics (a handful of numbers) and, when a size check allows,
+the item factors for broadcast scoring are brought to the driver.
 """
 
 from __future__ import annotations
