@@ -31,8 +31,9 @@ MAX_BLOCKS = 4096
 # Grid of the tuning job, in tie-break order: rank 10 or 12, regParam 0.1 or 0.01.
 GRID = ((10, 20, 0.1), (10, 20, 0.01), (12, 20, 0.1), (12, 20, 0.01))
 
-# Item factors up to this size (items x rank x 4 bytes) are broadcast for per-user top k.
-ITEM_BROADCAST_BYTES = 256 * 1024 * 1024
+# Item factors up to this size (items x rank x 4 bytes) are broadcast for per-user top k:
+# about 1.4 million items at rank 12. Every Python worker of an executor holds a copy.
+ITEM_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Users with at most this many rated movies get their top k from the model's
 # blocked top-(k + this) search; heavier users get searches of doubling depth.
