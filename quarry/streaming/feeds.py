@@ -1,7 +1,7 @@
 """Delivered rating files loaded, or merged into the store, as they arrive.
 
 Each micro-batch is one load of :mod:`quarry.plans.feeds` named after its batch
-id, so a batch replayed after a failure rewrites its own load and nothing else;
+id, so a batch replayed after a failure completes its own load and nothing else;
 files that an earlier batch loaded are skipped through the ledger, so a file
 delivered twice loads once. The checkpoint records which source files were
 read, so a restart continues with the files not yet seen.
