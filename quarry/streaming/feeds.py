@@ -15,6 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.plans import feeds
 
 
+# Batches between compactions of the streamed rating store.
+COMPACT_EVERY = 20
+
+
 def _load_id(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
@@ -32,13 +36,18 @@ def start_ingest(lines: DataFrame, store: str, checkpoint: str,
 
 
 def start_upsert(lines: DataFrame, store: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
-    """Merge each new batch of delivered files into ``store/ratings`` (version = batch id + 1).
+                 available_now: bool = True, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Merge each new batch of delivered files into the rating store.
 
-    The store must already hold its starting version 0 (see :func:`feeds.seed_store`).
+    Each batch commits its lines as one load, which readers of
+    :func:`feeds.current_ratings` merge on read, so a batch costs what its
+    files cost. Every ``compact_every``-th batch also folds the loads into a
+    new base version (number = batch id + 1), bounding the work of readers.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        feeds.upsert(batch.sparkSession, store, batch, _load_id(batch_id), version=batch_id + 1)
+        fold = (batch_id + 1) % compact_every == 0
+        feeds.upsert(batch.sparkSession, store, batch, _load_id(batch_id),
+                     version=batch_id + 1 if fold else None, compact_now=fold)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     if available_now:

@@ -55,3 +55,31 @@ def test_replayed_batch_keeps_current_values(spark, scratch):
     write(batch1, 1)
     got = running.read_current(spark, table, ["word"], ["count"], running.WORD_COUNT_SCHEMA)
     assert sorted((r.word, r["count"]) for r in got.collect()) == [("a", 5), ("b", 2)]
+
+
+def test_upsert_merges_on_read_and_compacts(spark, scratch):
+    import datetime
+
+    t0 = datetime.datetime(2000, 1, 1)
+    seed = spark.createDataFrame(
+        [(1, 10, 3.0, t0), (2, 11, 4.0, t0), (2, 11, 2.0, None)],
+        "user_id bigint, movie_id bigint, rating float, rated_at timestamp")
+    assert feeds.seed_store(scratch, seed) == 0
+    schema = "file_name string, line_no bigint, value string"
+    # made-up delivered lines: user 1 re-rates movie 10 later, user 3 is new
+    first = spark.createDataFrame([("e.dat", 1, "1::10::5::978300760")], schema)
+    second = spark.createDataFrame([("f.dat", 1, "3::12::1::978300761"),
+                                    ("f.dat", 2, "1::10::2::900000000")], schema)
+
+    def current():
+        return sorted((r.user_id, r.movie_id, r.rating) for r in feeds.current_ratings(spark, scratch).collect())
+
+    assert feeds.upsert(spark, scratch, first, compact_now=False) == 0
+    assert current() == [(1, 10, 5.0), (2, 11, 4.0)]
+    assert feeds.upsert(spark, scratch, second) == 1
+    assert current() == [(1, 10, 5.0), (2, 11, 4.0), (3, 12, 1.0)]
+    # the new base holds every load: nothing is left to merge on read
+    base = spark.read.parquet(stores.version_path(scratch + "/ratings", 1))
+    assert sorted((r.user_id, r.movie_id, r.rating) for r in base.collect()) == current()
+    assert feeds.compact(spark, scratch) == 2
+    assert current() == [(1, 10, 5.0), (2, 11, 4.0), (3, 12, 1.0)]

@@ -58,3 +58,29 @@ def test_feed_stream_ingest_loads_each_file_once(spark, scratch):
     assert [(r.file_name, r.line_no, r.user_id, r.movie_id) for r in got.collect()] == [
         ("c.dat", 1, 1, 10), ("d.dat", 1, 2, 11)]
     assert feeds.quarantine(spark, store).where(F.col("file_name") == "c.dat").count() == 1
+
+
+def test_feed_stream_upsert_compacts_and_merges(spark, scratch):
+    import datetime
+
+    schema = "file_name string, line_no bigint, value string"
+    inbox, store, cp = scratch + "/in", scratch + "/store", scratch + "/cp"
+    seed = spark.createDataFrame([(1, 10, 3.0, datetime.datetime(2000, 1, 1))],
+                                 "user_id bigint, movie_id bigint, rating float, rated_at timestamp")
+    feeds.seed_store(store, seed)
+    # made-up delivered files, one per micro-batch
+    deliveries = [[("g.dat", 1, "1::10::4::978300760")],
+                  [("h.dat", 1, "2::11::5::978300761")],
+                  [("i.dat", 1, "1::10::1::978300762"), ("i.dat", 2, "2::11")]]
+
+    def start(stream):
+        return feed_streams.start_upsert(stream, store, cp, compact_every=2)
+
+    for rows in deliveries:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(inbox)
+        _run(spark, inbox, schema, start)
+    got = sorted((r.user_id, r.movie_id, r.rating) for r in feeds.current_ratings(spark, store).collect())
+    assert got == [(1, 10, 1.0), (2, 11, 5.0)]
+    # batch 1 (the second) compacted into base version 2; batch 2's load is merged on read
+    from quarry.sources import stores
+    assert stores.committed_versions(spark, store + "/ratings") == [0, 2]
