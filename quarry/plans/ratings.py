@@ -20,96 +20,115 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 
 def ratings_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable typed ratings, each labelled train, validation or test by its keyed hash."""
     (ratings,) = _tables(spark, data_dir, "ratings")
     return rt.labelled(ratings)
 
 
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in each split and their total."""
     (ratings,) = _tables(spark, data_dir, "ratings")
     return rt.split_counts(rt.labelled(ratings))
 
 
 def train_plus_personal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows plus every personal rating: the input the model is tuned on."""
     ratings, personal = _tables(spark, data_dir, "ratings", "personal_ratings")
     return rt.training_input(rt.labelled(ratings), personal)
 
 
 def train_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean training rating, the baseline's prediction."""
     (ratings,) = _tables(spark, data_dir, "ratings")
     return rt.mean_rating(rt.split_rows(rt.labelled(ratings), "train"))
 
 
 def mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test RMSE of predicting the training mean for every test row."""
     (ratings,) = _tables(spark, data_dir, "ratings")
     return rt.mean_baseline(rt.labelled(ratings))
 
 
 def cold_start_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows whose user or movie never occurs in the training input."""
     ratings, personal = _tables(spark, data_dir, "ratings", "personal_ratings")
     return rt.cold_start_pairs(rt.labelled(ratings), personal)
 
 
 def rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every movie with a usable or personal rating, once: the recommendation pool."""
     ratings, personal = _tables(spark, data_dir, "ratings", "personal_ratings")
     return rt.rated_movies(ratings, personal)
 
 
 def unrated_candidates(spark: SparkSession, data_dir: str, user_id: int = 0) -> DataFrame:
+    """Pool movies ``user_id`` has not rated, paired with the user."""
     ratings, personal = _tables(spark, data_dir, "ratings", "personal_ratings")
     return rt.unrated_candidates(ratings, personal, user_id)
 
 
 def candidates_with_titles(spark: SparkSession, data_dir: str, user_id: int = 0) -> DataFrame:
+    """``user_id``'s candidate movies with catalogue titles and genres."""
     ratings, personal, movies = _tables(spark, data_dir, "ratings", "personal_ratings", "movies")
     return rt.with_titles(rt.unrated_candidates(ratings, personal, user_id), movies, "inner")
 
 
 def personal_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user with personal ratings, the pool movies they have not rated."""
     ratings, personal = _tables(spark, data_dir, "ratings", "personal_ratings")
     return rt.personal_candidates(ratings, personal)
 
 
 def ratings_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's current rating of each movie: the latest one wins."""
     (ratings,) = _tables(spark, data_dir, "ratings")
     return rt.latest_ratings(rt.usable(ratings))
 
 
 def movies_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue as typed records with the genre string split into a list."""
     (movies,) = _tables(spark, data_dir, "movies")
     return rt.conform_movies(movies)
 
 
 def ratings_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(user, movie) pairs stored more than once, with their number of rows."""
     (ratings,) = _tables(spark, data_dir, "ratings")
     return rt.duplicate_pairs(ratings)
 
 
 def ratings_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Any ``n`` rows of the rating store, unordered."""
     (ratings,) = _tables(spark, data_dir, "ratings")
     return ratings.limit(n)
 
 
 def movie_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie: ratings, distinct raters, mean rating and title."""
     ratings, movies = _tables(spark, data_dir, "ratings", "movies")
     return rt.movie_rating_summary(ratings, movies)
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: ratings, distinct movies, mean rating and first and last rating time."""
     (ratings,) = _tables(spark, data_dir, "ratings")
     return rt.user_activity(ratings)
 
 
 def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre: rated movies carrying it, their ratings and the mean rating."""
     ratings, movies = _tables(spark, data_dir, "ratings", "movies")
     return rt.genre_rating_summary(ratings, movies)
 
 
 def movie_raters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie, the estimated number of distinct raters (HyperLogLog++)."""
     (ratings,) = _tables(spark, data_dir, "ratings")
     return sketches.distinct_estimate(rt.usable(ratings), ["movie_id"], "user_id", "est_users")
 
 
 def movie_median_rating_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie, an approximate median rating from a mergeable quantile summary."""
     (ratings,) = _tables(spark, data_dir, "ratings")
     return sketches.quantiles(rt.usable(ratings), ["movie_id"], "rating", [0.5], ["median_rating"])
 
@@ -241,6 +260,7 @@ GROUP BY g.genre
 
 
 def rating_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered rating lines that fail validation, with the reason."""
     from quarry.operators import feed
     (lines,) = _tables(spark, data_dir, "rating_lines")
     return feed.rejected_lines(lines)

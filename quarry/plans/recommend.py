@@ -34,11 +34,13 @@ def all_usable_input(ratings: DataFrame, personal: DataFrame) -> DataFrame:
 
 
 def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User and movie factors of ALS with fixed settings, fitted on the training input."""
     ratings, personal, labelled = _inputs(spark, data_dir)
     return rec.factors(rec.fit(rt.training_input(labelled, personal), FIXED))
 
 
 def als_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for every test pair, NaN where the model cannot score."""
     ratings, personal, labelled = _inputs(spark, data_dir)
     model = rec.fit(rt.training_input(labelled, personal), FIXED)
     return rec.score(model, rt.split_rows(labelled, "test")).select(
@@ -56,6 +58,7 @@ def tune_models(ratings: DataFrame, personal: DataFrame, labelled: DataFrame):
 
 
 def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation RMSE of each grid point, with the winner marked."""
     return tune(*_inputs(spark, data_dir))
 
 
@@ -83,6 +86,7 @@ def holdout(ratings: DataFrame, personal: DataFrame, labelled: DataFrame,
 
 
 def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuned model's test RMSE against the mean baseline, with the gain."""
     ratings, personal, labelled = _inputs(spark, data_dir)
     grid, model = tune_models(ratings, personal, labelled)
     return holdout(ratings, personal, labelled, grid, model)
@@ -99,6 +103,7 @@ def _refit_model(spark: SparkSession, data_dir: str):
 
 
 def als_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factors of the winning settings refitted on all usable and personal ratings."""
     _, _, model = _refit_model(spark, data_dir)
     return rec.factors(model)
 
@@ -110,6 +115,7 @@ def scored_candidates(model, ratings: DataFrame, personal: DataFrame, user_id: i
 
 
 def recommend_for_user(spark: SparkSession, data_dir: str, user_id: int = 0, k: int = 50) -> DataFrame:
+    """``user_id``'s top ``k`` unrated movies by the refit model."""
     ratings, personal, model = _refit_model(spark, data_dir)
     top = rec.top_k(scored_candidates(model, ratings, personal, user_id), k)
     return top.select("rank", "movie_id", "user_id", "prediction")
@@ -133,6 +139,7 @@ def save_recommendations(scored: DataFrame, store: str, fmt: str = "parquet", **
 
 
 def recommendations_sink(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Replace the stored recommendations with every scored candidate of user 0."""
     ratings, personal, model = _refit_model(spark, data_dir)
     store = store or run_folder(spark, "recommendations")
     return save_recommendations(scored_candidates(model, ratings, personal, 0), store)
@@ -145,12 +152,14 @@ def _rated_pairs(ratings: DataFrame, personal: DataFrame) -> DataFrame:
 
 
 def recommend_top_k_all_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Every user's ``k`` best unrated movies by the refit model."""
     ratings, personal, model = _refit_model(spark, data_dir)
     users = all_usable_input(ratings, personal).select("user_id")
     return rec.top_k_per_user(model, users, _rated_pairs(ratings, personal), k)
 
 
 def recommend_personal_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` best unrated movies of every user with personal ratings."""
     ratings, personal, model = _refit_model(spark, data_dir)
     users = rt.personal_users(personal)
     return rec.top_k_per_user(model, users, _rated_pairs(ratings, personal), k)
@@ -158,6 +167,7 @@ def recommend_personal_users(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 def recommendations_with_titles(spark: SparkSession, data_dir: str, user_id: int = 0,
                                 k: int = 50) -> DataFrame:
+    """``user_id``'s top ``k`` recommendations with titles and genres."""
     movies = read_table(spark, data_dir, "movies")
     top = recommend_for_user(spark, data_dir, user_id, k)
     return (rt.with_titles(top, movies, "left")

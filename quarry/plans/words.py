@@ -17,30 +17,37 @@ def text_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per token of every text line, with its position."""
     return words.tokenize_lines(text_table(spark, data_dir))
 
 
 def clean_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens trimmed of punctuation with stop words dropped, keeping their positions."""
     return words.clean_tokens(text_table(spark, data_dir))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each cleaned word occurs over all lines."""
     return words.word_count(text_table(spark, data_dir))
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent cleaned words."""
     return words.top_words(words.word_count(text_table(spark, data_dir)), k=10)
 
 
 def word_count_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned word counts per source document."""
     return words.word_count_by_source(text_table(spark, data_dir))
 
 
 def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated number of distinct cleaned words."""
     return sketches.distinct_words_estimate(words.words(text_table(spark, data_dir)))
 
 
 def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words reaching a share of all occurrences, with their counts."""
     return sketches.frequent_items(words.words(text_table(spark, data_dir)), "word",
                                    support=0.001, error=0.0005).withColumnRenamed("item", "word")
 

@@ -21,34 +21,42 @@ def zip_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def populous_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most populous ZIP codes above the population threshold."""
     return pop.populous_zips(zip_table(spark, data_dir))
 
 
 def state_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten states with the largest total population."""
     return pop.state_population(zip_table(spark, data_dir))
 
 
 def state_city_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One state's ten most populous cities with their ZIP counts."""
     return pop.state_city_population(zip_table(spark, data_dir), state="CA")
 
 
 def city_population_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities nationwide by population, answered by SQL over a named view."""
     return pop.city_population_sql(zip_table(spark, data_dir))
 
 
 def zips_sorted_by_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ZIP records in one global order by population, largest first."""
     return pop.zips_sorted_by_population(zip_table(spark, data_dir))
 
 
 def top_cities_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state's ten most populous cities, ranked within the state."""
     return pop.top_cities_per_state(zip_table(spark, data_dir))
 
 
 def city_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City names used in more than one state."""
     return pop.city_namesakes(zip_table(spark, data_dir))
 
 
 def zip_predicate_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ZIP records passing membership, prefix, substring, pattern, null and range tests."""
     return pop.zip_predicate_filter(zip_table(spark, data_dir))
 
 
@@ -104,10 +112,12 @@ WHERE state IN ('CA', 'NY', 'TX') AND city IS NOT NULL
 
 
 def zip_pop_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, approximate median and 90th percentile of ZIP population."""
     return pop.pop_quantiles(zip_table(spark, data_dir))
 
 
 def state_distinct_cities_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, the estimated number of distinct city names."""
     return pop.distinct_cities(zip_table(spark, data_dir))
 
 
