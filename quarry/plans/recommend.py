@@ -63,18 +63,19 @@ def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout(ratings: DataFrame, personal: DataFrame, labelled: DataFrame,
-            grid: DataFrame, model=None) -> DataFrame:
+            grid: DataFrame, model=None, baseline=None) -> DataFrame:
     """One row: the winner's parameters, baseline and test RMSE, and the percent gain.
 
     ``model`` is the winner already fitted by the grid; without it the winner
-    is fitted again from the grid's parameters.
+    is fitted again from the grid's parameters. ``baseline`` is the row of
+    :func:`rt.mean_baseline` when the caller has it already.
     """
     spark = ratings.sparkSession
     best = rec.best_params(grid)
     if model is None:
         model = rec.fit(rt.training_input(labelled, personal), best)
     test_rmse, n_scored = rec.evaluate(model, rt.split_rows(labelled, "test"))
-    base = rt.mean_baseline(labelled).first()
+    base = baseline if baseline is not None else rt.mean_baseline(labelled).first()
     row = spark.createDataFrame(
         [(best.rank, best.max_iter, best.reg_param, base["baseline_rmse"], test_rmse,
           int(base["n_test"]), n_scored)],
@@ -179,10 +180,11 @@ def movie_recommendation_job(spark: SparkSession, data_dir: str, store: str | No
     """The whole recommender; prints each step's report and returns the saved store."""
     ratings, personal, labelled = _inputs(spark, data_dir)
     rt.split_counts(labelled).show()
-    rt.mean_baseline(labelled).show()
+    baseline = rt.mean_baseline(labelled).first()
+    ratings.sparkSession.createDataFrame([baseline]).show()
     grid, best_model = tune_models(ratings, personal, labelled)
     grid.show()
-    holdout(ratings, personal, labelled, grid, best_model).show(truncate=False)
+    holdout(ratings, personal, labelled, grid, best_model, baseline).show(truncate=False)
     model = refit(ratings, personal, rec.best_params(grid))
     store = store or run_folder(spark, "recommendations")
     saved = save_recommendations(scored_candidates(model, ratings, personal, 0), store)
