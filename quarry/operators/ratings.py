@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.genres import genre_set, split_genres
@@ -220,6 +220,20 @@ def movie_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
             .select("movie_id", "title", "n_ratings", "n_users", "avg_rating"))
 
 
+def rating_distribution(ratings: DataFrame) -> DataFrame:
+    """Per movie and rating value: usable ratings of that value and their share of the movie's.
+
+    Ratings are counted as the store holds them, repeats included, like
+    :func:`movie_rating_summary`. The first aggregation combines map-side, so
+    even the hottest movie leaves each task as at most one row per value; the
+    per-movie total is a window over those few rows, not over the ratings.
+    """
+    counts = usable(ratings).groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n_ratings"))
+    total = F.sum("n_ratings").over(Window.partitionBy("movie_id"))
+    return counts.select("movie_id", "rating", "n_ratings",
+                         (F.col("n_ratings") / total).alias("share"))
+
+
 def user_activity(ratings: DataFrame) -> DataFrame:
     """Per user: usable ratings, distinct movies, mean rating, first and last rating time."""
     return (usable(ratings).groupBy("user_id")

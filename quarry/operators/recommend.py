@@ -287,6 +287,96 @@ def _keep_best(s, ids, k: int):
     return np.take_along_axis(s, order, axis=1), np.take_along_axis(ids, order, axis=1)
 
 
+def unit_item_factors(model: ALSModel) -> DataFrame:
+    """Item factors scaled to unit length: ``id, features``; all-zero vectors have no direction and are left out."""
+    norm = F.sqrt(F.aggregate("features", F.lit(0.0), lambda acc, x: acc + x * x))
+    return (model.itemFactors.withColumn("norm", norm).where(F.col("norm") > 0)
+            .select("id", F.transform("features", lambda x: (x / F.col("norm")).cast("float"))
+                    .alias("features")))
+
+
+def similar_items(model: ALSModel, k: int = 10,
+                  max_broadcast_bytes: int = ITEM_BROADCAST_BYTES) -> DataFrame:
+    """Each item's ``k`` most similar other items by cosine of their factors.
+
+    Columns ``movie_id, rank, similar_movie_id, similarity``; ties in
+    similarity go to the smaller id. Cosine is the dot product of unit
+    vectors, so this is the masked top k of :func:`_masked_top_k` with each
+    item masking only itself. Up to ``max_broadcast_bytes`` of factors the
+    unit matrix is broadcast and every task scores its share of the items
+    against it; beyond that the items are cut into blocks that each fit the
+    bound, every pair of blocks is scored in one task, and a per-item window
+    keeps the best ``k`` of the blocks' candidates. Both are exact and neither
+    builds an item-pair table.
+    """
+    import math
+
+    unit = unit_item_factors(model)
+    n_items = unit.count()
+    if n_items * model.rank * 4 <= max_broadcast_bytes:
+        ranked = _similar_broadcast(unit, model.rank, k)
+    else:
+        blocks = max(2, math.ceil(n_items * model.rank * 4 / max_broadcast_bytes))
+        ranked = _similar_blocked(unit, blocks, k)
+    return ranked.select(F.col("user_id").alias("movie_id"), "rank",
+                         F.col("movie_id").alias("similar_movie_id"),
+                         F.col("prediction").alias("similarity"))
+
+
+_SCORED_SCHEMA = "user_id int, rank int, movie_id int, prediction float"
+
+
+def _self_masked(unit: DataFrame) -> DataFrame:
+    return unit.select(F.col("id").alias("user_id"), "features", F.array("id").alias("rated"))
+
+
+def _similar_broadcast(unit: DataFrame, rank: int, k: int) -> DataFrame:
+    import numpy as np
+
+    spark = unit.sparkSession
+    items = unit.orderBy("id").toArrow()
+    ids = items.column("id").to_numpy().astype(np.int64)
+    mat = (items.column("features").combine_chunks().flatten().to_numpy()
+           .astype(np.float32).reshape(len(ids), rank))
+    shared = spark.sparkContext.broadcast((ids, mat))
+
+    def score(batches):
+        item_ids, item_mat = shared.value
+        for pdf in batches:
+            yield _masked_top_k(pdf, item_ids, item_mat, k)
+
+    return _self_masked(unit).mapInPandas(score, _SCORED_SCHEMA)
+
+
+def _similar_blocked(unit: DataFrame, blocks: int, k: int) -> DataFrame:
+    import numpy as np
+
+    def block(c):
+        return F.pmod(F.xxhash64(c), F.lit(blocks)).cast("int")
+
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    left = _self_masked(unit).select("*", block("user_id").alias("lb"), every.alias("rb"))
+    # fresh column names, so the two sides of the cogroup share no attribute of ``unit``
+    right = unit.select(F.col("id").alias("item_id"), F.col("features").alias("item_features"),
+                        every.alias("lb"), block("id").alias("rb"))
+
+    def score(lpdf, rpdf):
+        # a block pair with no rows on one side arrives as a frame without columns
+        if lpdf.empty or rpdf.empty:
+            return _masked_top_k(lpdf.iloc[0:0], np.empty(0, dtype=np.int64),
+                                 np.empty((0, 1), dtype=np.float32), k)
+        rpdf = rpdf.sort_values("item_id")
+        ids = rpdf["item_id"].to_numpy().astype(np.int64)
+        mat = np.stack(rpdf["item_features"].to_numpy()).astype(np.float32)
+        return _masked_top_k(lpdf[["user_id", "features", "rated"]], ids, mat, k)
+
+    candidates = (left.groupBy("lb", "rb").cogroup(right.groupBy("lb", "rb"))
+                  .applyInPandas(score, _SCORED_SCHEMA))
+    w = Window.partitionBy("user_id").orderBy(F.desc("prediction"), F.asc("movie_id"))
+    return (candidates.withColumn("rank", F.row_number().over(w).cast("int"))
+            .where(F.col("rank") <= k))
+
+
 def top_k_per_user_tiered(model: ALSModel, users: DataFrame, rated: DataFrame, k: int = 10,
                           margin: int = RATED_MARGIN) -> DataFrame:
     """Per-user top k by MLlib's blocked top-n search, for catalogues too large to broadcast.

@@ -109,6 +109,12 @@ def movie_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.movie_rating_summary(ratings, movies)
 
 
+def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie, how many usable ratings fall on each star value and what share they make."""
+    (ratings,) = _tables(spark, data_dir, "ratings")
+    return rt.rating_distribution(ratings)
+
+
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: ratings, distinct movies, mean rating and first and last rating time."""
     (ratings,) = _tables(spark, data_dir, "ratings")
@@ -242,6 +248,12 @@ WHERE {_USABLE}
 GROUP BY r.movie_id, m.title
 """
 
+RATING_DISTRIBUTION_SQL = f"""
+SELECT movie_id, rating, COUNT(*) AS n_ratings,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY movie_id) AS share
+FROM ratings WHERE {_USABLE} GROUP BY movie_id, rating
+"""
+
 USER_ACTIVITY_SQL = f"""
 SELECT user_id, COUNT(*) AS n_ratings, COUNT(DISTINCT movie_id) AS n_movies,
        AVG(CAST(rating AS DOUBLE)) AS avg_rating, MIN(rated_at) AS first_rated_at,

@@ -166,6 +166,12 @@ def recommend_personal_users(spark: SparkSession, data_dir: str, k: int = 10) ->
     return rec.top_k_per_user(model, users, _rated_pairs(ratings, personal), k)
 
 
+def similar_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Every movie's ``k`` nearest movies by cosine of the refit model's item factors."""
+    _, _, model = _refit_model(spark, data_dir)
+    return rec.similar_items(model, k)
+
+
 def recommendations_with_titles(spark: SparkSession, data_dir: str, user_id: int = 0,
                                 k: int = 50) -> DataFrame:
     """``user_id``'s top ``k`` recommendations with titles and genres."""

@@ -121,3 +121,30 @@ def test_saved_recommendations_replace_earlier_ones(spark, scratch):
     got = save_recommendations(second, store)
     assert [(r["movie_id"], r["prediction"]) for r in got.collect()] == [(3, 2.5)]
     assert dict(got.dtypes)["prediction"] == "double"
+
+
+@pytest.mark.parametrize("max_bytes", [1 << 20, 300, 100])
+def test_similar_items_match_brute_force(spark, small_model, max_bytes):
+    # 40 items x rank 4 x 4 bytes = 640 bytes: 1 MiB broadcasts them; 300 and 100 bytes cut 3 and 7 blocks
+    import numpy as np
+
+    _, model = small_model
+    k = 4
+    factors = {r["id"]: np.array(r["features"], dtype=np.float64)
+               for r in model.itemFactors.collect()}
+    got: dict[int, list] = {}
+    for r in rec.similar_items(model, k, max_bytes).collect():
+        got.setdefault(r["movie_id"], []).append(r)
+    unit = {i: v / np.linalg.norm(v) for i, v in factors.items() if np.linalg.norm(v) > 0}
+    assert set(got) == set(unit)
+    for i, v in unit.items():
+        want = sorted(((-float(v @ w), j) for j, w in unit.items() if j != i))[:k]
+        have = sorted(got[i], key=lambda r: r["rank"])
+        assert [r["rank"] for r in have] == list(range(1, k + 1))
+        assert all(r["similar_movie_id"] != i for r in have)
+        for r, (neg, _j) in zip(have, want):
+            assert math.isclose(r["similarity"], -neg, rel_tol=1e-4, abs_tol=1e-5)
+        # float32 and float64 may order near-ties differently; ids agree where scores differ clearly
+        for r, (neg, j) in zip(have, want):
+            if all(abs(-neg - s) > 1e-4 for s, jj in [(-n2, j2) for n2, j2 in want] if jj != j):
+                assert r["similar_movie_id"] == j
