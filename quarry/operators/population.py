@@ -45,6 +45,23 @@ def state_population(zips: DataFrame, k: int = 10) -> DataFrame:
             .limit(k))
 
 
+def state_centroids(zips: DataFrame) -> DataFrame:
+    """Per state: ZIP records, population, and the population-weighted mean longitude and latitude.
+
+    Only ZIP codes with a positive population and a two-coordinate location
+    weigh in; a state where none does gets null coordinates. Records without a
+    state are no place on a map and are left out. One aggregation, combined
+    map-side, so the shuffle carries one partial row per state per task.
+    """
+    lon, lat = F.try_element_at("loc", F.lit(1)), F.try_element_at("loc", F.lit(2))
+    weight = F.when((F.col("pop") > 0) & (F.size("loc") == 2) & lon.isNotNull() & lat.isNotNull(),
+                    F.col("pop"))
+    return (zips.where(F.col("state").isNotNull()).groupBy("state")
+            .agg(F.count(_zip_col(zips)).alias("num_zips"), F.sum("pop").alias("population"),
+                 (F.sum(weight * lon) / F.sum(weight)).alias("lon"),
+                 (F.sum(weight * lat) / F.sum(weight)).alias("lat")))
+
+
 def _city_aggregates(zips: DataFrame) -> list[Column]:
     return [F.count(_zip_col(zips)).alias("num_zips"), F.sum("pop").alias("population")]
 

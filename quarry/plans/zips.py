@@ -30,6 +30,11 @@ def state_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return pop.state_population(zip_table(spark, data_dir))
 
 
+def state_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state's population-weighted centre, for placing the population reports on a map."""
+    return pop.state_centroids(zip_table(spark, data_dir))
+
+
 def state_city_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """One state's ten most populous cities with their ZIP counts."""
     return pop.state_city_population(zip_table(spark, data_dir), state="CA")
@@ -70,6 +75,18 @@ SELECT state, CAST(SUM(pop) AS BIGINT) AS population FROM zip_codes
 GROUP BY state ORDER BY population DESC NULLS LAST, state ASC NULLS FIRST LIMIT 10
 """
 
+# weight: a positive population and a location of two coordinates
+STATE_CENTROIDS_SQL = """
+WITH z AS (
+  SELECT state, _id, pop, loc[1] AS lon, loc[2] AS lat,
+         CASE WHEN pop > 0 AND len(loc) = 2 AND loc[1] IS NOT NULL AND loc[2] IS NOT NULL
+              THEN pop END AS w
+  FROM zip_codes WHERE state IS NOT NULL)
+SELECT state, COUNT(_id) AS num_zips, CAST(SUM(pop) AS BIGINT) AS population,
+       SUM(w * lon) / SUM(w) AS lon, SUM(w * lat) / SUM(w) AS lat
+FROM z GROUP BY state
+"""
+
 CA_CITY_POPULATION_SQL = """
 SELECT city, COUNT(_id) AS num_zips, CAST(SUM(pop) AS BIGINT) AS population
 FROM zip_codes WHERE state = 'CA'

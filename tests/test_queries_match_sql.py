@@ -16,6 +16,7 @@ CASES = {
     "populous_zips": (zips.populous_zips, zips.POPULOUS_ZIPS_SQL),
     "state_population": (zips.state_population, zips.STATE_POPULATION_SQL),
     "state_city_population": (zips.state_city_population, zips.CA_CITY_POPULATION_SQL),
+    "state_centroids": (zips.state_centroids, zips.STATE_CENTROIDS_SQL),
     "city_population_sql": (zips.city_population_sql, zips.CITY_POPULATION_SQL),
     "top_cities_per_state": (zips.top_cities_per_state, zips.TOP_CITIES_PER_STATE_SQL),
     "city_namesakes": (zips.city_namesakes, zips.CITY_NAMESAKES_SQL),
