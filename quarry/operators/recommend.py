@@ -287,6 +287,19 @@ def _keep_best(s, ids, k: int):
     return np.take_along_axis(s, order, axis=1), np.take_along_axis(ids, order, axis=1)
 
 
+def catalogue_coverage(top: DataFrame, pool: DataFrame) -> DataFrame:
+    """One row: movies in ``pool``, how many appear in at least one list of ``top``, and their share.
+
+    Both sides are reduced to distinct movie ids before a join on movie_id, so
+    the shuffle carries at most one row per movie and task whatever the users.
+    """
+    shown = top.select("movie_id").distinct().withColumn("shown", F.lit(1))
+    return (pool.select("movie_id").distinct().join(shown, "movie_id", "left")
+            .agg(F.count(F.lit(1)).alias("n_movies"), F.count("shown").alias("n_recommended"))
+            .withColumn("coverage", F.when(F.col("n_movies") > 0,
+                                           F.col("n_recommended") / F.col("n_movies"))))
+
+
 def unit_item_factors(model: ALSModel) -> DataFrame:
     """Item factors scaled to unit length: ``id, features``; all-zero vectors have no direction and are left out."""
     norm = F.sqrt(F.aggregate("features", F.lit(0.0), lambda acc, x: acc + x * x))

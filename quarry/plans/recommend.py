@@ -159,6 +159,14 @@ def recommend_top_k_all_users(spark: SparkSession, data_dir: str, k: int = 10) -
     return rec.top_k_per_user(model, users, _rated_pairs(ratings, personal), k)
 
 
+def recommendation_coverage(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The share of rated movies that reach at least one user's top ``k``: how much of the catalogue the model surfaces."""
+    ratings, personal, model = _refit_model(spark, data_dir)
+    users = all_usable_input(ratings, personal).select("user_id")
+    top = rec.top_k_per_user(model, users, _rated_pairs(ratings, personal), k)
+    return rec.catalogue_coverage(top, rt.rated_movies(ratings, personal))
+
+
 def recommend_personal_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` best unrated movies of every user with personal ratings."""
     ratings, personal, model = _refit_model(spark, data_dir)

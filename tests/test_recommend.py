@@ -148,3 +148,14 @@ def test_similar_items_match_brute_force(spark, small_model, max_bytes):
         for r, (neg, j) in zip(have, want):
             if all(abs(-neg - s) > 1e-4 for s, jj in [(-n2, j2) for n2, j2 in want] if jj != j):
                 assert r["similar_movie_id"] == j
+
+
+def test_catalogue_coverage_counts_distinct_shown_movies(spark):
+    top = spark.createDataFrame([(1, 1, 10), (1, 2, 11), (2, 1, 10), (3, 1, 12)],
+                                "user_id int, rank int, movie_id int")
+    pool = spark.createDataFrame([(m,) for m in (10, 11, 12, 13, 14, 14)], "movie_id int")
+    r = rec.catalogue_coverage(top, pool).first()
+    assert (r["n_movies"], r["n_recommended"]) == (5, 3)
+    assert math.isclose(r["coverage"], 0.6)
+    empty = rec.catalogue_coverage(top.limit(0), pool.limit(0)).first()
+    assert (empty["n_movies"], empty["n_recommended"], empty["coverage"]) == (0, 0, None)
