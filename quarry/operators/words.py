@@ -55,6 +55,25 @@ def word_count_by_source(lines: DataFrame, value: str = "value", source: str = "
     return words(lines, value, [source], stop_words, punctuation).groupBy(source, "word").count()
 
 
+def word_pairs(lines: DataFrame, value: str = "value",
+               stop_words: Iterable[str] = STOP_WORDS, punctuation: str = PUNCTUATION) -> DataFrame:
+    """Occurrences of each pair of neighbouring cleaned words on a line (``first, second, count``).
+
+    Neighbours are consecutive among the words that survive cleaning, so a stop
+    word between two words does not separate them. The pairs of a line are
+    built inside its row with array functions, one per word after the first,
+    so no line is shuffled and a long line costs what its words cost; counting
+    combines map-side like :func:`word_count`.
+    """
+    kept = F.filter(F.transform(split_tokens(value), lambda t: trim_punctuation(t, punctuation)),
+                    lambda w: not_stop_word(w, stop_words))
+    n = F.greatest(F.size(kept) - 1, F.lit(0))
+    pairs = F.zip_with(F.slice(kept, 1, n), F.slice(kept, 2, n),
+                       lambda a, b: F.struct(a.alias("first"), b.alias("second")))
+    return (lines.select(F.explode(pairs).alias("p"))
+            .groupBy(F.col("p.first").alias("first"), F.col("p.second").alias("second")).count())
+
+
 def top_words(counts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent words ranked 1..k; ties go to the smaller word.
 

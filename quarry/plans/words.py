@@ -41,6 +41,11 @@ def word_count_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_count_by_source(text_table(spark, data_dir))
 
 
+def word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of neighbouring cleaned words on a line, with how often it occurs."""
+    return words.word_pairs(text_table(spark, data_dir))
+
+
 def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct cleaned words."""
     return sketches.distinct_words_estimate(words.words(text_table(spark, data_dir)))
@@ -78,6 +83,12 @@ CLEAN_TOKENS_SQL = _TOKENS_CTE + "SELECT line_id, pos, word FROM kept"
 
 WORD_COUNT_SQL = _TOKENS_CTE + "SELECT word, COUNT(*) AS count FROM kept GROUP BY word"
 
+WORD_PAIRS_SQL = _TOKENS_CTE + """
+, pairs AS (
+  SELECT word AS first, LEAD(word) OVER (PARTITION BY line_id ORDER BY pos) AS second FROM kept)
+SELECT first, second, COUNT(*) AS count FROM pairs WHERE second IS NOT NULL GROUP BY first, second
+"""
+
 TOP_WORDS_SQL = _TOKENS_CTE + """
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
 FROM (SELECT word, COUNT(*) AS count FROM kept GROUP BY word)

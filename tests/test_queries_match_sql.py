@@ -25,6 +25,7 @@ CASES = {
     "clean_tokens": (words.clean_tokens, words.CLEAN_TOKENS_SQL),
     "word_count": (words.word_count, words.WORD_COUNT_SQL),
     "top_words": (words.top_words, words.TOP_WORDS_SQL),
+    "word_pairs": (words.word_pairs, words.WORD_PAIRS_SQL),
     "word_count_by_source": (words.word_count_by_source, words.WORD_COUNT_BY_SOURCE_SQL),
     "ratings_split": (ratings.ratings_split, ratings.RATINGS_SPLIT_SQL),
     "split_counts": (ratings.split_counts, ratings.SPLIT_COUNTS_SQL),
