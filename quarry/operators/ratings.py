@@ -234,6 +234,19 @@ def rating_distribution(ratings: DataFrame) -> DataFrame:
                          (F.col("n_ratings") / total).alias("share"))
 
 
+def movie_rating_trend(ratings: DataFrame) -> DataFrame:
+    """Per movie and calendar month (``yyyy-MM`` in the session time zone): usable ratings and their mean.
+
+    Ratings without a time belong to no month and are left out. One hash
+    aggregation with map-side combining: a movie holding a third of all
+    ratings adds one partial row per month per task to the shuffle.
+    """
+    return (usable(ratings).where(F.col("rated_at").isNotNull())
+            .groupBy("movie_id", F.date_format("rated_at", "yyyy-MM").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_ratings"),
+                 F.avg(F.col("rating").cast("double")).alias("avg_rating")))
+
+
 def user_activity(ratings: DataFrame) -> DataFrame:
     """Per user: usable ratings, distinct movies, mean rating, first and last rating time."""
     return (usable(ratings).groupBy("user_id")

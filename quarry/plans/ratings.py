@@ -115,6 +115,12 @@ def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.rating_distribution(ratings)
 
 
+def movie_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie and month, the usable ratings and their mean: how a movie's reception moves."""
+    (ratings,) = _tables(spark, data_dir, "ratings")
+    return rt.movie_rating_trend(ratings)
+
+
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: ratings, distinct movies, mean rating and first and last rating time."""
     (ratings,) = _tables(spark, data_dir, "ratings")
@@ -254,6 +260,12 @@ SELECT movie_id, rating, COUNT(*) AS n_ratings,
 FROM ratings WHERE {_USABLE} GROUP BY movie_id, rating
 """
 
+MOVIE_RATING_TREND_SQL = f"""
+SELECT movie_id, strftime(rated_at, '%Y-%m') AS month, COUNT(*) AS n_ratings,
+       AVG(CAST(rating AS DOUBLE)) AS avg_rating
+FROM ratings WHERE {_USABLE} AND rated_at IS NOT NULL GROUP BY movie_id, month
+"""
+
 USER_ACTIVITY_SQL = f"""
 SELECT user_id, COUNT(*) AS n_ratings, COUNT(DISTINCT movie_id) AS n_movies,
        AVG(CAST(rating AS DOUBLE)) AS avg_rating, MIN(rated_at) AS first_rated_at,

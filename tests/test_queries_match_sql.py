@@ -43,6 +43,7 @@ CASES = {
     "ratings_duplicate_pairs": (ratings.ratings_duplicate_pairs, ratings.RATINGS_DUPLICATE_PAIRS_SQL),
     "movie_rating_summary": (ratings.movie_rating_summary, ratings.MOVIE_RATING_SUMMARY_SQL),
     "rating_distribution": (ratings.rating_distribution, ratings.RATING_DISTRIBUTION_SQL),
+    "movie_rating_trend": (ratings.movie_rating_trend, ratings.MOVIE_RATING_TREND_SQL),
     "user_activity": (ratings.user_activity, ratings.USER_ACTIVITY_SQL),
     "genre_rating_summary": (ratings.genre_rating_summary, ratings.GENRE_RATING_SUMMARY_SQL),
     "rating_line_rejects": (ratings.rating_line_rejects, ratings.RATING_LINE_REJECTS_SQL),
