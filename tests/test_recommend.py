@@ -138,15 +138,16 @@ def test_similar_items_match_brute_force(spark, small_model, max_bytes):
     unit = {i: v / np.linalg.norm(v) for i, v in factors.items() if np.linalg.norm(v) > 0}
     assert set(got) == set(unit)
     for i, v in unit.items():
-        want = sorted(((-float(v @ w), j) for j, w in unit.items() if j != i))[:k]
+        ranked = sorted((-float(v @ w), j) for j, w in unit.items() if j != i)
         have = sorted(got[i], key=lambda r: r["rank"])
         assert [r["rank"] for r in have] == list(range(1, k + 1))
         assert all(r["similar_movie_id"] != i for r in have)
-        for r, (neg, _j) in zip(have, want):
-            assert math.isclose(r["similarity"], -neg, rel_tol=1e-4, abs_tol=1e-5)
-        # float32 and float64 may order near-ties differently; ids agree where scores differ clearly
-        for r, (neg, j) in zip(have, want):
-            if all(abs(-neg - s) > 1e-4 for s, jj in [(-n2, j2) for n2, j2 in want] if jj != j):
+        for pos, r in enumerate(have):
+            score, j = -ranked[pos][0], ranked[pos][1]
+            assert math.isclose(r["similarity"], score, rel_tol=1e-4, abs_tol=1e-5)
+            # float32 and float64 may order near-ties differently; ids must agree where scores differ clearly
+            gaps = [abs(-ranked[q][0] - score) for q in (pos - 1, pos + 1) if 0 <= q < len(ranked)]
+            if all(g > 1e-4 for g in gaps):
                 assert r["similar_movie_id"] == j
 
 
