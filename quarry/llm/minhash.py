@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from quarry.llm.columns import let, long_array, split_words, unpack, whole_row
 
 #: Bins of a fingerprint; one hexadecimal digit (four low-order bits) is kept of each.
-BINS = 128
+BINS = 256
 #: Bins that an empty bin asks in turn before it ranks all filled ones.
 PROBES = 8
 
-_EMPTY = (1 << 57) - 1  # the last value of a bin stands for "no shingle"
+_EMPTY = (1 << 56) - 1  # the last value of a bin stands for "no shingle"
 
 
 def shingle_hashes(text: Column) -> Column:
@@ -42,22 +42,22 @@ def probe_order() -> list[Column]:
 
 
 def fingerprint(text: Column) -> Column:
-    """The packed fingerprint of ``text``: 128 hexadecimal digits, or "" for a text without words.
+    """The packed fingerprint of ``text``: 256 hexadecimal digits, or "" for a text without words.
 
-    Each shingle is hashed once. The hash's first seven bits pick a bin; the least hash in a bin is its value, of
+    Each shingle is hashed once. The hash's first byte picks a bin; the least hash in a bin is its value, of
     which the low four bits are kept. An empty bin takes over the digit of the first filled bin in an order
     of its own, the same for every text, so equal digits stay as likely as the texts' similarity however
     short they are. One marker per bin is sorted in with the hashes: every bin then has a least value, and
     an empty one shows its marker.
     """
-    markers = long_array((b << 57) + _EMPTY for b in range(-BINS // 2, BINS // 2))
+    markers = long_array((b << 56) + _EMPTY for b in range(-BINS // 2, BINS // 2))
     probes = probe_order()
 
     def digits(s: Column) -> Column:
         """The digit of each bin in order, null for an empty one."""
         ahead = F.concat(F.array(F.lit(None).cast("long")), s)
         first = F.filter(F.zip_with(s, ahead, lambda h, last: F.when(
-            last.isNull() | (F.shiftright(h, 57) != F.shiftright(last, 57)), h)), lambda h: h.isNotNull())
+            last.isNull() | (F.shiftright(h, 56) != F.shiftright(last, 56)), h)), lambda h: h.isNotNull())
         return F.transform(first, lambda h: F.when(h.bitwiseAND(_EMPTY) != _EMPTY, F.hex(h.bitwiseAND(15))))
 
     def dense(d: Column) -> Column:
@@ -121,7 +121,8 @@ def with_next(docs: DataFrame, key: str = "doc_id", text: str = "text",
     return spread.withColumn("next_text", F.lead("text").over(line)), line
 
 
-def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                       rows_per_range: int = 2000) -> DataFrame:
     """Fingerprints of every text and of an edited version, to see how well they tell likeness.
 
     The edited version ends, for its last quarter, in the beginning of the next document. Adds n_chars,
@@ -131,7 +132,7 @@ def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
     row is its own next. An empty table gives an empty table. Columns of ``docs`` named like an added one
     are replaced.
     """
-    rows, line = with_next(docs, key, text)
+    rows, line = with_next(docs, key, text, rows_per_range)
     n = F.length("text")
     quarter = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter))
