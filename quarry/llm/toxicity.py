@@ -17,7 +17,7 @@ SLOTS, WIDTH, GRAMS, PASSAGE = 1 << 18, 8, (3, 4, 5), 16
 #: About so many clean and toxic labelled texts are learned from, of at most so many characters each.
 SAMPLE, SAMPLE_CHARS = (2500, 1000), 4000
 #: Rounds that learn from passages drawn at random, and the step size.
-START, RATE = 10, 0.3
+START, RATE = 30, 0.3
 #: Characters scored at once, which bounds a task's memory.
 BLOCK = 1 << 20
 
@@ -107,7 +107,7 @@ class Words:
         return passage_of[word], slots[held], each.astype(np.float32)[word]
 
 
-def fit(texts: list[str], toxic: np.ndarray, rounds: int = 60, seed: int = 3) -> Model:
+def fit(texts: list[str], toxic: np.ndarray, rounds: int = 100, seed: int = 3) -> Model:
     """Train n-gram vectors and the softmax over them together, by gradient steps on labelled texts.
 
     A label holds for a text; mostly a few words make it toxic. So after a start on all passages, every
@@ -120,7 +120,10 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 60, seed: int = 3) ->
         share = float(np.clip(np.mean(toxic) if len(toxic) else 0.0, 1e-3, 1 - 1e-3))
         return Model(np.zeros(SLOTS), float(np.log(share / (1 - share))))
     passage, slot, weight = words.passage_grams(begins)
-    span = np.searchsorted(passage, np.arange(len(begins) + 1))
+    filled = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
+    owner, span = owner[passage[filled]], np.r_[filled, len(passage)]  # one-letter words may have no n-gram
+    begins = begins[passage[filled]]
+    del passage
     vectors = draw.normal(0, 0.1, (SLOTS, WIDTH))
     softmax, bias = draw.normal(0, 0.1, (WIDTH, 2)), np.zeros(2)
     steps = [np.full(SLOTS, 1e-6), np.full((WIDTH, 2), 1e-6), np.full(2, 1e-6)]
@@ -128,10 +131,12 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 60, seed: int = 3) ->
     share = np.bincount(toxic.astype(int), minlength=2) / len(toxic)
     first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
     for turn in range(rounds):
-        odds = np.bincount(passage, weight * (vectors @ (softmax[:, 1] - softmax[:, 0]))[slot], len(begins))
         if turn < START:
-            chosen = np.unique(draw.integers(first, np.r_[first[1:], len(begins)], (8, len(first))))
+            chosen = np.unique(draw.integers(first, np.r_[first[1:], len(begins)], (2, len(first))))
         else:
+            pulls = (vectors @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32)[slot]
+            pulls *= weight
+            odds = np.add.reduceat(pulls, span[:-1])
             top = np.maximum.reduceat(odds, first)
             ties = np.flatnonzero(odds == np.repeat(top, np.diff(np.r_[first, len(begins)])))
             chosen = ties[np.unique(owner[ties], return_index=True)[1]]
@@ -192,7 +197,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     share = F.when(F.col("toxic") == 1, SAMPLE[1] / counts.get(1, 1)).otherwise(SAMPLE[0] / counts.get(0, 1))
     drawn = known.where(draw < share)
     rows = (docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where(F.length("text") <= SAMPLE_CHARS)
-            .join(drawn, "id").select("id", "text", "toxic").collect())
+            .join(F.broadcast(drawn), "id").select("id", "text", "toxic").collect())
     rows.sort(key=lambda r: (r["id"], r["text"], r["toxic"]))
     return fit([r["text"] for r in rows], np.array([r["toxic"] for r in rows], int))
 
