@@ -212,7 +212,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
             frame["spans"] = [[{"begin": a, "end": b} for a, b in spans] for spans in frame["spans"]]
             yield frame
 
-    found = docs.select(whole_row(docs).alias("row"), search(F.col(text)).alias("found"))
+    # not deterministic, to Spark: else a filter on the result would search every text a second time
+    found = docs.select(whole_row(docs).alias("row"), search.asNondeterministic()(F.col(text)).alias("found"))
     return found.select(*unpack(docs, "row", {c: F.col(f"found.{c}") for c in ("n_words", "n_hit", "items", "spans")}))
 
 
