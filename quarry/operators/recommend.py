@@ -25,19 +25,16 @@ DEFAULT_MAX_ITER = 20
 DEFAULT_REG = 0.1
 ALS_SEED = 42
 
-# Upper bound on ALS user and item blocks, however many task slots there are.
-MAX_BLOCKS = 4096
+# ALS user blocks and item blocks. A fixed number keeps the fitted model the same on every cluster. More blocks
+# spread a fit over more tasks, but every map task buffers user blocks x item blocks parts of the ratings.
+NUM_BLOCKS = 10
 
 # Grid of the tuning job, in tie-break order: rank 10 or 12, regParam 0.1 or 0.01.
 GRID = ((10, 20, 0.1), (10, 20, 0.01), (12, 20, 0.1), (12, 20, 0.01))
 
-# Item factors up to this size (items x rank x 4 bytes) are broadcast for per-user top k:
-# about 1.4 million items at rank 12. Every Python worker of an executor holds a copy.
-ITEM_BROADCAST_BYTES = 64 * 1024 * 1024
-
-# Users with at most this many rated movies get their top k from the model's
-# blocked top-(k + this) search; heavier users get searches of doubling depth.
-RATED_MARGIN = 50
+# Item factors are broadcast in blocks of this size (items x rank x 4 bytes): about 1.4 million items at
+# rank 12. Every Python worker of an executor holds a copy of the block that it scores.
+ITEM_BLOCK_BYTES = 64 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -60,17 +57,8 @@ def estimator(params: Params, num_blocks: int | None = None,
     return als
 
 
-def default_blocks(spark) -> int:
-    """User and item blocks for ALS: one per task slot of the cluster, at least 10.
-
-    MLlib's default of 10 blocks would leave all but 10 cores idle on a large
-    cluster; more blocks than slots only add shuffle files.
-    """
-    return max(10, min(spark.sparkContext.defaultParallelism, MAX_BLOCKS))
-
-
 def fit(train: DataFrame, params: Params, num_blocks: int | None = None) -> ALSModel:
-    return estimator(params, num_blocks or default_blocks(train.sparkSession)).fit(train)
+    return estimator(params, num_blocks or NUM_BLOCKS).fit(train)
 
 
 def factors(model: ALSModel) -> DataFrame:
@@ -155,59 +143,61 @@ def top_k(scored: DataFrame, k: int) -> DataFrame:
 
 
 def top_k_per_user(model: ALSModel, users: DataFrame, rated: DataFrame, k: int = 10,
-                   margin: int = RATED_MARGIN,
-                   max_broadcast_bytes: int = ITEM_BROADCAST_BYTES) -> DataFrame:
+                   block_bytes: int = ITEM_BLOCK_BYTES) -> DataFrame:
     """Each user's ``k`` best movies that the user has not rated: ``user_id, rank, movie_id, prediction``.
 
-    ``rated`` holds the (user_id, movie_id) pairs to leave out; ties in
-    prediction go to the smaller movie_id and NaN predictions never rank.
-    When the item factors are proven small (items x rank x 4 bytes at most
-    ``max_broadcast_bytes``) they are broadcast and each task scores its users
-    against them with the user's rated movies masked out
-    (:func:`top_k_per_user_masked`); otherwise the blocked MLlib search of
-    :func:`top_k_per_user_tiered` runs. Both are exact.
-    """
-    n_items = model.itemFactors.count()
-    if n_items * model.rank * 4 <= max_broadcast_bytes:
-        return top_k_per_user_masked(model, users, rated, k)
-    return top_k_per_user_tiered(model, users, rated, k, margin)
-
-
-def top_k_per_user_masked(model: ALSModel, users: DataFrame, rated: DataFrame,
-                          k: int = 10) -> DataFrame:
-    """Per-user top k against broadcast item factors, rated movies masked out.
-
-    Each user row carries its factor vector and its distinct rated movies
-    (at most the catalogue, which the caller has bounded). ``mapInPandas``
-    multiplies batches of users with the item matrix in slices, keeps a
-    running top k per user, and emits k rows per user: the work is users x
-    items multiply-adds spread over all tasks, with no pair table and no deep
-    per-user heap.
+    ``rated`` holds the (user_id, movie_id) pairs to leave out; ties in prediction go to the smaller movie_id
+    and NaN predictions never rank. Each user row carries its factor vector and its distinct rated movies and
+    is scored by :func:`_top_k_by_blocks`.
     """
-    import numpy as np
-
-    spark = users.sparkSession
-    items = model.itemFactors.orderBy("id").toArrow()
-    ids = items.column("id").to_numpy().astype(np.int64)
-    mat = (items.column("features").combine_chunks().flatten().to_numpy()
-           .astype(np.float32).reshape(len(ids), model.rank))
-    shared = spark.sparkContext.broadcast((ids, mat))
-    rated_lists = (rated.select("user_id", "movie_id").distinct()
-                   .groupBy("user_id").agg(F.collect_list("movie_id").alias("rated")))
-    left = (users.select("user_id").distinct()
-            .join(model.userFactors.select(F.col("id").alias("user_id"), "features"), "user_id")
+    known = users.select("user_id").distinct()
+    rated_lists = (rated.select("user_id", "movie_id").join(known, "user_id", "left_semi")
+                   .groupBy("user_id").agg(F.collect_set("movie_id").alias("rated")))
+    left = (known.join(model.userFactors.select(F.col("id").alias("user_id"), "features"), "user_id")
             .join(rated_lists, "user_id", "left"))
+    return _top_k_by_blocks(left, model.itemFactors, model.rank, k, block_bytes)
 
-    def score(batches):
-        item_ids, item_mat = shared.value
-        for pdf in batches:
-            yield _masked_top_k(pdf, item_ids, item_mat, k)
 
-    return (left.mapInPandas(score, "user_id int, rank int, movie_id int, prediction float")
-            .select("user_id", "rank", "movie_id", "prediction"))
+_SCORED_SCHEMA = "user_id int, rank int, movie_id int, prediction float"
+
 
+def _top_k_by_blocks(left: DataFrame, items: DataFrame, rank: int, k: int, block_bytes: int) -> DataFrame:
+    """The ``k`` best of ``items`` (id, features) for each row of ``left`` (user_id, features, rated).
 
-def _masked_top_k(pdf, item_ids, item_mat, k: int, rows: int = 256, cols: int = 65536):
+    The items are cut into blocks of at most about ``block_bytes``. Each block is broadcast and ``mapInPandas``
+    multiplies batches of users with it, so the multiply-adds are spread over all tasks without a pair table.
+    A window merges the blocks' candidates; a small catalogue is one block and needs none.
+    """
+    import math
+
+    import numpy as np
+
+    spark = left.sparkSession
+    blocks = max(1, math.ceil(items.count() * rank * 4 / block_bytes))
+    parts = []
+    for block in range(blocks):
+        own = items.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).orderBy("id").toArrow()
+        ids = own.column("id").to_numpy().astype(np.int64)
+        mat = (own.column("features").combine_chunks().flatten().to_numpy()
+               .astype(np.float32).reshape(len(ids), rank))
+        shared = spark.sparkContext.broadcast((ids, mat))
+
+        def score(batches, shared=shared):
+            item_ids, item_mat = shared.value
+            for pdf in batches:
+                yield _masked_top_k(pdf, item_ids, item_mat, k)
+
+        parts.append(left.mapInPandas(score, _SCORED_SCHEMA))
+    if blocks == 1:
+        return parts[0]
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.union(part)
+    w = Window.partitionBy("user_id").orderBy(F.desc("prediction"), F.asc("movie_id"))
+    return found.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+
+
+def _masked_top_k(pdf, item_ids, item_mat, k: int, rows: int = 256, cols: int = 16384):
     """The k best unrated items of each user in ``pdf`` as a pandas frame.
 
     Users are taken ``rows`` at a time and items ``cols`` at a time, so one
@@ -308,124 +298,15 @@ def unit_item_factors(model: ALSModel) -> DataFrame:
                     .alias("features")))
 
 
-def similar_items(model: ALSModel, k: int = 10,
-                  max_broadcast_bytes: int = ITEM_BROADCAST_BYTES) -> DataFrame:
+def similar_items(model: ALSModel, k: int = 10, block_bytes: int = ITEM_BLOCK_BYTES) -> DataFrame:
     """Each item's ``k`` most similar other items by cosine of their factors.
 
-    Columns ``movie_id, rank, similar_movie_id, similarity``; ties in
-    similarity go to the smaller id. Cosine is the dot product of unit
-    vectors, so this is the masked top k of :func:`_masked_top_k` with each
-    item masking only itself. Up to ``max_broadcast_bytes`` of factors the
-    unit matrix is broadcast and every task scores its share of the items
-    against it; beyond that the items are cut into blocks that each fit the
-    bound, every pair of blocks is scored in one task, and a per-item window
-    keeps the best ``k`` of the blocks' candidates. Both are exact and neither
-    builds an item-pair table.
+    Columns ``movie_id, rank, similar_movie_id, similarity``; ties in similarity go to the smaller id. Cosine is
+    the dot product of unit vectors, so the per-user search serves, with each item masking only itself. Every
+    pair of items is scored, so the work grows with the square of the catalogue.
     """
-    import math
-
     unit = unit_item_factors(model)
-    n_items = unit.count()
-    if n_items * model.rank * 4 <= max_broadcast_bytes:
-        ranked = _similar_broadcast(unit, model.rank, k)
-    else:
-        blocks = max(2, math.ceil(n_items * model.rank * 4 / max_broadcast_bytes))
-        ranked = _similar_blocked(unit, blocks, k)
-    return ranked.select(F.col("user_id").alias("movie_id"), "rank",
-                         F.col("movie_id").alias("similar_movie_id"),
-                         F.col("prediction").alias("similarity"))
-
-
-_SCORED_SCHEMA = "user_id int, rank int, movie_id int, prediction float"
-
-
-def _self_masked(unit: DataFrame) -> DataFrame:
-    return unit.select(F.col("id").alias("user_id"), "features", F.array("id").alias("rated"))
-
-
-def _similar_broadcast(unit: DataFrame, rank: int, k: int) -> DataFrame:
-    import numpy as np
-
-    spark = unit.sparkSession
-    items = unit.orderBy("id").toArrow()
-    ids = items.column("id").to_numpy().astype(np.int64)
-    mat = (items.column("features").combine_chunks().flatten().to_numpy()
-           .astype(np.float32).reshape(len(ids), rank))
-    shared = spark.sparkContext.broadcast((ids, mat))
-
-    def score(batches):
-        item_ids, item_mat = shared.value
-        for pdf in batches:
-            yield _masked_top_k(pdf, item_ids, item_mat, k)
-
-    return _self_masked(unit).mapInPandas(score, _SCORED_SCHEMA)
-
-
-def _similar_blocked(unit: DataFrame, blocks: int, k: int) -> DataFrame:
-    import numpy as np
-
-    def block(c):
-        return F.pmod(F.xxhash64(c), F.lit(blocks)).cast("int")
-
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = _self_masked(unit).select("*", block("user_id").alias("lb"), every.alias("rb"))
-    # fresh column names, so the two sides of the cogroup share no attribute of ``unit``
-    right = unit.select(F.col("id").alias("item_id"), F.col("features").alias("item_features"),
-                        every.alias("lb"), block("id").alias("rb"))
-
-    def score(lpdf, rpdf):
-        # a block pair with no rows on one side arrives as a frame without columns
-        if lpdf.empty or rpdf.empty:
-            return _masked_top_k(lpdf.iloc[0:0], np.empty(0, dtype=np.int64),
-                                 np.empty((0, 1), dtype=np.float32), k)
-        rpdf = rpdf.sort_values("item_id")
-        ids = rpdf["item_id"].to_numpy().astype(np.int64)
-        mat = np.stack(rpdf["item_features"].to_numpy()).astype(np.float32)
-        return _masked_top_k(lpdf[["user_id", "features", "rated"]], ids, mat, k)
-
-    candidates = (left.groupBy("lb", "rb").cogroup(right.groupBy("lb", "rb"))
-                  .applyInPandas(score, _SCORED_SCHEMA))
-    w = Window.partitionBy("user_id").orderBy(F.desc("prediction"), F.asc("movie_id"))
-    return (candidates.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= k))
-
-
-def top_k_per_user_tiered(model: ALSModel, users: DataFrame, rated: DataFrame, k: int = 10,
-                          margin: int = RATED_MARGIN) -> DataFrame:
-    """Per-user top k by MLlib's blocked top-n search, for catalogues too large to broadcast.
-
-    ``rated`` holds the (user_id, movie_id) pairs to leave out. The model's
-    blocked top-n search scores user blocks against item blocks and keeps a
-    bounded heap per user, never materialising all pairs. A user who rated r
-    movies needs the top k + r. Users are put in tiers by r: r <= ``margin``,
-    then r <= 2 * margin, 4 * margin and so on; each tier gets one search of the
-    depth its bound needs, so every user's answer is exact and no user's list is
-    more than twice as deep as it needs to be, however heavy the heaviest user.
-    """
-    items = model.itemFactors.select(F.col("id").alias("movie_id"))
-    known = users.select("user_id").distinct()
-    per_user = (rated.join(items, "movie_id", "left_semi").groupBy("user_id")
-                .agg(F.count_distinct("movie_id").alias("n_rated")))
-    # tier t holds users with margin * 2^(t-1) < r <= margin * 2^t (tier 0: r <= margin)
-    tier = F.when(F.col("n_rated") <= margin, F.lit(0)).otherwise(
-        F.ceil(F.log2(F.col("n_rated") / F.lit(float(margin)))).cast("int"))
-    tiers = (known.join(per_user, "user_id", "left").fillna(0, ["n_rated"])
-             .withColumn("tier", tier)
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    present = sorted(r["tier"] for r in tiers.select("tier").distinct().collect())
-    parts = [model.recommendForUserSubset(tiers.where(F.col("tier") == t).select("user_id"),
-                                          k + margin * 2 ** t)
-             for t in present]
-    if not parts:
-        parts = [model.recommendForUserSubset(known, k + margin)]
-    recs = parts[0]
-    for part in parts[1:]:
-        recs = recs.unionByName(part)
-    flat = recs.select("user_id", F.explode("recommendations").alias("r")).select(
-        "user_id", F.col("r.movie_id").alias("movie_id"), F.col("r.rating").alias("prediction"))
-    unrated = flat.join(rated.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"],
-                        "left_anti").where(~F.isnan("prediction"))
-    w = Window.partitionBy("user_id").orderBy(F.desc("prediction"), F.asc("movie_id"))
-    return (unrated.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= k)
-            .select("user_id", "rank", "movie_id", "prediction"))
+    left = unit.select(F.col("id").alias("user_id"), "features", F.array("id").alias("rated"))
+    return _top_k_by_blocks(left, unit, model.rank, k, block_bytes).select(
+        F.col("user_id").alias("movie_id"), "rank", F.col("movie_id").alias("similar_movie_id"),
+        F.col("prediction").alias("similarity"))

@@ -1,21 +1,21 @@
 """Bounded-memory estimates: distinct counts, quantiles and frequent items.
 
-Distinct counts use Spark's HyperLogLog++ aggregate (``approx_count_distinct``):
-each group keeps a fixed register array whatever its size, and partial sketches
-merge across tasks, so a movie holding a third of all rows costs no more memory
+Distinct counts use Spark's HyperLogLog sketches (``hll_sketch_agg``): a group's
+sketch starts small and stops growing at a fixed size, and partial sketches merge across tasks, so a movie holding a third of all rows costs no more memory
 than any other. Quantiles use ``percentile_approx`` (a Greenwald-Khanna summary
 per group, also merged from partial summaries).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ estimates: 1 % (2^14 registers,
-# about 13 KB per group), which keeps estimates well inside a 5 % error bound.
+# Relative standard deviation of the distinct estimates: 1 % (2^14 registers, some
+# KB for a large group), which keeps estimates well inside a 5 % error bound.
 DISTINCT_RSD = 0.01
 
 # percentile_approx accuracy: rank error at most n / accuracy (0.01 % of n).
@@ -25,7 +25,9 @@ QUANTILE_ACCURACY = 10000
 def distinct_estimate(df: DataFrame, keys: Sequence[str], column: str, name: str,
                       rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per group of ``keys``, an estimate of the number of distinct non-null ``column`` values."""
-    est = F.approx_count_distinct(column, rsd).cast("double").alias(name)
+    registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    sketch = F.hll_sketch_agg(column, registers)
+    est = F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias(name)
     return df.groupBy(*keys).agg(est) if keys else df.agg(est)
 
 

@@ -39,13 +39,12 @@ def brute_force_top_k(spark, model, ratings, k):
     return {u: sorted(v, key=lambda t: (-t[0], t[1]))[:k] for u, v in by_user.items()}
 
 
-@pytest.mark.parametrize("margin,max_bytes", [(1, 0), (3, 0), (50, 0), (50, 1 << 20)])
-def test_top_k_per_user_matches_brute_force(spark, small_model, margin, max_bytes):
-    # max_bytes 0 forces the blocked search; 1 MiB lets the item factors be broadcast
+@pytest.mark.parametrize("block_bytes", [100, 300, 1 << 20])
+def test_top_k_per_user_matches_brute_force(spark, small_model, block_bytes):
+    # 40 items of 16 bytes: seven blocks, three and one
     ratings, model = small_model
     k = 5
-    got = rec.top_k_per_user(model, ratings.select("user_id"), ratings, k, margin,
-                             max_bytes).collect()
+    got = rec.top_k_per_user(model, ratings.select("user_id"), ratings, k, block_bytes).collect()
     expected = brute_force_top_k(spark, model, ratings, k)
     by_user: dict[int, list] = {}
     for r in got:
@@ -63,6 +62,14 @@ def test_top_k_per_user_matches_brute_force(spark, small_model, margin, max_byte
     assert len(by_user[0]) == 3
 
 
+def test_ties_do_not_depend_on_blocks(spark):
+    left = spark.createDataFrame([(1, [1.0, 0.0], [2])], "user_id int, features array<float>, rated array<int>")
+    items = spark.createDataFrame([(i, [3.0, float(i)]) for i in range(60)], "id int, features array<float>")
+    for blocks in (1, 3, 7):
+        got = rec._top_k_by_blocks(left, items, 2, 4, -(-480 // blocks)).orderBy("rank").collect()
+        assert [r["movie_id"] for r in got] == [0, 1, 3, 4]
+
+
 def test_top_k_orders_and_drops_nan(spark):
     scored = spark.createDataFrame(
         [(1, 0.5), (2, float("nan")), (3, 0.9), (4, 0.9), (5, 0.1)],

@@ -83,3 +83,23 @@ def test_upsert_merges_on_read_and_compacts(spark, scratch):
     assert sorted((r.user_id, r.movie_id, r.rating) for r in base.collect()) == current()
     assert feeds.compact(spark, scratch) == 2
     assert current() == [(1, 10, 5.0), (2, 11, 4.0), (3, 12, 1.0)]
+
+
+def test_no_delivered_line_is_lost(spark, scratch):
+    schema = "file_name string, line_no bigint, value string"
+    # made-up lines of one file that arrives in two parts and then again with one more line
+    lines = [("g.dat", i, f"{i}::10::4::97830076{i}") for i in range(1, 5)]
+    feeds.load_lines(spark.createDataFrame(lines[:1], schema), scratch, "batch-0")
+    feeds.load_lines(spark.createDataFrame(lines[1:3], schema), scratch, "batch-1")
+    feeds.load_lines(spark.createDataFrame(lines, schema), scratch)
+    assert sorted(r.line_no for r in feeds.loaded_ratings(spark, scratch).collect()) == [1, 2, 3, 4]
+    # what a load published before it died is published again by its replay, and read once
+    valid = spark.read.parquet(f"{scratch}/lines/load_id=batch-1/kind=valid")
+    valid.write.mode("append").parquet(f"{scratch}/lines/load_id=batch-1/kind=valid")
+    assert feeds.loaded_ratings(spark, scratch).count() == 4
+
+
+def test_microsecond_epoch_does_not_stop_a_load(spark, scratch):
+    lines = spark.createDataFrame([("h.dat", 1, "1::10::4::978300760000000000"), ("h.dat", 2, "1::11::4::978300761")],
+                                  "file_name string, line_no bigint, value string")  # made up
+    assert [r.rated_at is None for r in feeds.ingest(lines, scratch).orderBy("line_no").collect()] == [True, False]
