@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.llm.columns import quoted
 
 #: Hashed character n-grams, vector length, n-gram lengths and words to a passage.
-SLOTS, WIDTH, GRAMS, PASSAGE = 1 << 18, 8, (3, 4, 5), 16
+SLOTS, WIDTH, GRAMS, PASSAGE = 1 << 18, 8, (3, 4, 5, 6, 7), 2
 #: About so many clean and toxic labelled texts are learned from, of at most so many characters each.
 SAMPLE, SAMPLE_CHARS = (2500, 1000), 4000
 #: Rounds that learn from passages drawn at random, and the step size.
@@ -123,7 +123,7 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 100, seed: int = 3) -
     filled = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
     owner, span = owner[passage[filled]], np.r_[filled, len(passage)]  # one-letter words may have no n-gram
     begins = begins[passage[filled]]
-    del passage
+    del passage, words
     vectors = draw.normal(0, 0.1, (SLOTS, WIDTH))
     softmax, bias = draw.normal(0, 0.1, (WIDTH, 2)), np.zeros(2)
     steps = [np.full(SLOTS, 1e-6), np.full((WIDTH, 2), 1e-6), np.full(2, 1e-6)]
