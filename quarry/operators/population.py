@@ -235,3 +235,37 @@ def distinct_cities(zips: DataFrame) -> DataFrame:
     from quarry.operators.sketches import distinct_estimate
     kept = zips.where(F.col("state").isNotNull() & F.col("city").isNotNull())
     return distinct_estimate(kept, ["state"], "city", "est_cities")
+
+
+#: Mean radius of the earth in km.
+EARTH_KM = 6371.0
+
+
+def population_within_reach(zips: DataFrame, radius_km: float = 50.0) -> DataFrame:
+    """For each ZIP code, the ZIP codes at most ``radius_km`` away and their population (``zip, n_zips, population``).
+
+    Places are put on a sphere in a grid of cubes as wide as the radius, so all places in reach lie in the 27
+    cubes around a place, also near the poles and across the 180th meridian. An equality join on the cube finds
+    them, and records at one place are added up before it. A record without a usable location (longitude and
+    latitude in degrees) has nulls and counts for no other.
+    """
+    lon, lat = F.get("loc", F.lit(0)), F.get("loc", F.lit(1))
+    usable = (F.size("loc") == 2) & ~F.isnan(lon) & ~F.isnan(lat) & lon.between(-180, 180) & lat.between(-90, 90)
+    rows = zips.select(F.col(_zip_col(zips)).alias("zip"), "pop", F.when(usable, lon).alias("lon"),
+                       F.when(usable, lat).alias("lat"))
+    a, b = F.radians("lon"), F.radians("lat")
+    cube = [F.floor(axis * EARTH_KM / radius_km) for axis in (F.cos(b) * F.cos(a), F.cos(b) * F.sin(a), F.sin(b))]
+    places = (rows.where(F.col("lon").isNotNull()).groupBy("lon", "lat")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("pop").alias("pop"))
+              .select("lon", "lat", "n", "pop", *[c.alias(name) for c, name in zip(cube, "xyz")]))
+    around = places.select(F.col("lon").alias("lon0"), F.col("lat").alias("lat0"), "x", "y", "z")
+    for axis in "xyz":
+        around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    half = lambda c: F.pow(F.sin(F.radians(c) / 2), 2)
+    chord = half(F.col("lat") - F.col("lat0")) + (
+        F.cos(F.radians("lat")) * F.cos(F.radians("lat0")) * half(F.col("lon") - F.col("lon0")))
+    km = 2 * EARTH_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    reach = (around.join(places, ["x", "y", "z"]).where(km <= radius_km).groupBy("lon0", "lat0")
+             .agg(F.sum("n").alias("n_zips"), F.sum("pop").alias("population")))
+    return (rows.join(reach, (F.col("lon") == F.col("lon0")) & (F.col("lat") == F.col("lat0")), "left")
+            .select("zip", "n_zips", "population"))

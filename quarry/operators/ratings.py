@@ -275,8 +275,28 @@ def genre_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
                  (F.sum("s") / F.sum("n")).alias("avg_rating")))
 
 
-def movie_stats(ratings: DataFrame) -> DataFrame:
-    """Per movie with a usable rating: number of usable ratings and their mean."""
-    return (usable(ratings).groupBy("movie_id")
-            .agg(F.count(F.lit(1)).alias("n_ratings"),
-                 F.avg(F.col("rating").cast("double")).alias("avg_rating")))
+def liked_together(ratings: DataFrame, like: float = 4.0, support: float = 0.001) -> DataFrame:
+    """Movies that the same users like: ``movie_id, other_movie_id, n_both, support, confidence, lift``.
+
+    A user likes a movie whose current rating is at least ``like``. Pairs need a share ``support`` of all users
+    who like anything, so a movie that fewer like can be in none and goes before any pair is made. A user's
+    pairs are made from the list of the movies left and counted map-side.
+    """
+    liked = latest_ratings(usable(ratings)).where(F.col("rating") >= like).select("user_id", "movie_id")
+    total = liked.agg(F.count_distinct("user_id").alias("n"))
+    fans = (liked.groupBy("movie_id").agg(F.count(F.lit(1)).alias("fans")).crossJoin(F.broadcast(total))
+            .where(F.col("fans") / F.col("n") >= support))
+    lists = (liked.join(fans.select("movie_id"), "movie_id", "left_semi")
+             .groupBy("user_id").agg(F.sort_array(F.collect_list("movie_id")).alias("movies")))
+    first = lists.select("movies", F.posexplode("movies").alias("i", "a"))
+    pairs = (first.select("a", F.explode(F.slice("movies", F.col("i") + 2, F.size("movies"))).alias("b"))
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_both")))
+    both = pairs.select("n_both", F.explode(F.array(
+        F.struct(F.col("a").alias("movie_id"), F.col("b").alias("other_movie_id")),
+        F.struct(F.col("b").alias("movie_id"), F.col("a").alias("other_movie_id")))).alias("p"))
+    other = fans.select(F.col("movie_id").alias("other_movie_id"), F.col("fans").alias("other_fans"))
+    return (both.select("p.*", "n_both").join(fans, "movie_id").join(other, "other_movie_id")
+            .where(F.col("n_both") / F.col("n") >= support)
+            .select("movie_id", "other_movie_id", "n_both", (F.col("n_both") / F.col("n")).alias("support"),
+                    (F.col("n_both") / F.col("fans")).alias("confidence"),
+                    (F.col("n_both") / F.col("fans") / (F.col("other_fans") / F.col("n"))).alias("lift")))

@@ -10,15 +10,18 @@ the item factors for broadcast scoring are brought to the driver.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.metrics import rmse
+from quarry.sources import stores
 
 DEFAULT_RANK = 10
 DEFAULT_MAX_ITER = 20
@@ -61,6 +64,26 @@ def fit(train: DataFrame, params: Params, num_blocks: int | None = None) -> ALSM
     return estimator(params, num_blocks or NUM_BLOCKS).fit(train)
 
 
+def save_model(model: ALSModel, params: Params, store: str) -> None:
+    """Save a fitted model with its parameters; it takes the place of the store's earlier model.
+
+    The model goes to a folder of its own, then a new version of the store names it, so a failed save leaves
+    the earlier model in place.
+    """
+    spark = model.userFactors.sparkSession
+    path = f"{store}/models/{uuid.uuid4().hex}"
+    model.save(path)
+    stores.write_version(spark.createDataFrame(
+        [(path, params.rank, params.max_iter, params.reg_param)],
+        "path string, rank int, max_iter int, reg_param double"), store)
+
+
+def load_model(spark: SparkSession, store: str) -> tuple[ALSModel, Params]:
+    """The model last saved in ``store``, ready to score, and the parameters it was fitted with."""
+    r = stores.read_current(spark, store).first()
+    return ALSModel.load(r["path"]), Params(r["rank"], r["max_iter"], r["reg_param"])
+
+
 def factors(model: ALSModel) -> DataFrame:
     """User and item factor vectors: ``side, id, features``."""
     return (model.userFactors.select(F.lit("user").alias("side"), "id", "features")
@@ -93,8 +116,6 @@ def fit_grid(train: DataFrame, validation: DataFrame, grid: Iterable[Sequence] =
     score never wins and the earlier point wins a tie. Raises when no point has
     a validation score.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     spark = train.sparkSession
     points = [Params(int(rank), int(max_iter), float(reg)) for rank, max_iter, reg in grid]
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
@@ -277,6 +298,64 @@ def _keep_best(s, ids, k: int):
     return np.take_along_axis(s, order, axis=1), np.take_along_axis(ids, order, axis=1)
 
 
+def most_rated_per_user(users: DataFrame, rated: DataFrame, k: int = 10,
+                        block_bytes: int = ITEM_BLOCK_BYTES) -> DataFrame:
+    """Each user's ``k`` most-rated movies of ``rated`` that the user has not rated: ``user_id, rank, movie_id``.
+
+    Movies are placed in one order, by rows descending and then by movie_id; one row per movie is sorted for it.
+    The place is a movie's only factor, so the search of :func:`top_k_per_user` serves, exact to 16 million movies.
+    """
+    order = Window.orderBy(F.desc("count"), F.asc("movie_id"))
+    items = rated.groupBy("movie_id").count().select(
+        F.col("movie_id").alias("id"), F.array((-F.row_number().over(order)).cast("float")).alias("features"))
+    known = users.select("user_id").distinct()
+    lists = (rated.join(known, "user_id", "left_semi").groupBy("user_id")
+             .agg(F.collect_set("movie_id").alias("rated")))
+    left = known.join(lists, "user_id").select("user_id", F.array(F.lit(1.0).cast("float")).alias("features"), "rated")
+    return _top_k_by_blocks(left, items, 1, k, block_bytes).drop("prediction")
+
+
+def ranking_quality(top: DataFrame, relevant: DataFrame, name: str, k: int = 10) -> DataFrame:
+    """One row: users with relevant movies, and the mean precision, recall and NDCG of their ``top`` lists.
+
+    ``relevant`` holds distinct (user_id, movie_id). A user without a list or a hit counts as 0.
+    """
+    gain = 1 / F.log2(F.col("rank") + 1)
+    hits = (top.join(relevant, ["user_id", "movie_id"]).groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("hits"), F.sum(gain).alias("gain")))
+    best = F.aggregate(F.sequence(F.lit(1), F.least("n", F.lit(k)).cast("int")), F.lit(0.0),
+                       lambda total, rank: total + 1 / F.log2(rank + 1))
+    per_user = (relevant.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).join(hits, "user_id", "left")
+                .select("n", F.coalesce("hits", F.lit(0)).alias("hits"),
+                        (F.coalesce("gain", F.lit(0.0)) / best).alias("ndcg")))
+    return per_user.agg(F.count(F.lit(1)).alias("n_users"), F.avg(F.col("hits") / k).alias(f"{name}_precision"),
+                        F.avg(F.col("hits") / F.col("n")).alias(f"{name}_recall"), F.avg("ndcg").alias(f"{name}_ndcg"))
+
+
+def backtest(rows: DataFrame, params: Params, parallelism: int = 4) -> DataFrame:
+    """One row per year with earlier ratings: the errors of a model and of the mean, both fitted on earlier years.
+
+    ``rows`` holds user_id, movie_id, rating and year. Only sums per year reach the driver; the mean's error
+    follows from them. Up to ``parallelism`` years are fitted at once.
+    """
+    spark = rows.sparkSession
+    r = F.col("rating").cast("double")
+    years = sorted(rows.groupBy("year").agg(F.count(r).alias("n"), F.sum(r).alias("s"), F.sum(r * r).alias("q")).collect())
+
+    def test(i: int) -> tuple:
+        year, n, s, q = years[i]
+        n_train = sum(y["n"] for y in years[:i])
+        mean = sum(y["s"] for y in years[:i]) / n_train
+        model = fit(rows.where(F.col("year") < year).drop("year"), params)
+        error, n_scored = evaluate(model, rows.where(F.col("year") == year))
+        return year, n_train, n, n_scored, max(0.0, (q - 2 * mean * s + n * mean * mean) / n) ** 0.5, error
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        out = list(pool.map(test, range(1, len(years))))
+    return spark.createDataFrame(out, "year int, n_train bigint, n_test bigint, n_scored bigint, "
+                                      "baseline_rmse double, model_rmse double")
+
+
 def catalogue_coverage(top: DataFrame, pool: DataFrame) -> DataFrame:
     """One row: movies in ``pool``, how many appear in at least one list of ``top``, and their share.
 

@@ -74,6 +74,23 @@ def word_pairs(lines: DataFrame, value: str = "value",
             .groupBy(F.col("p.first").alias("first"), F.col("p.second").alias("second")).count())
 
 
+def source_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most characteristic words of each source: frequent in it, rare in the others.
+
+    A word's score is its count in the source times ``ln((N + 1) / (n + 1))``, where n of the N sources hold it;
+    ties go to the smaller word. The sources of a word are counted from one row per (source, word), and the
+    top-k filter on the row number lets each task drop all but its best k words before the last shuffle.
+    """
+    counts = word_count_by_source(lines)
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_sources"))
+    total = lines.agg(F.count_distinct("source").alias("n"))
+    score = F.round(F.col("count") * F.log((F.col("n") + 1) / (F.col("n_sources") + 1)), 6)
+    scored = counts.join(spread, "word").crossJoin(F.broadcast(total)).withColumn("score", score)
+    w = Window.partitionBy("source").orderBy(F.desc("score"), F.asc("word"))
+    return (scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+            .select("source", "rank", "word", "count", "n_sources", "score"))
+
+
 def top_words(counts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent words ranked 1..k; ties go to the smaller word.
 

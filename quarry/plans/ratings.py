@@ -9,6 +9,7 @@ on DuckDB).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import ratings as rt
 from quarry.operators import sketches
@@ -223,6 +224,11 @@ SELECT u.user_id, p.movie_id FROM users u CROSS JOIN pool p
 WHERE NOT EXISTS (SELECT 1 FROM rated r WHERE r.user_id = u.user_id AND r.movie_id = p.movie_id)
 """
 
+def movies_liked_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules "who likes A also likes B", from every user's current ratings."""
+    return rt.liked_together(read_table(spark, data_dir, "ratings"))
+
+
 RATINGS_LATEST_SQL = f"""
 SELECT user_id, movie_id, rating, rated_at FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id, movie_id
@@ -231,6 +237,18 @@ SELECT user_id, movie_id, rating, rated_at FROM (
 WHERE rn = 1
 """
 
+MOVIES_LIKED_TOGETHER_SQL = f"""
+WITH liked AS (SELECT user_id, movie_id FROM ({RATINGS_LATEST_SQL}) WHERE rating >= 4),
+fans AS (SELECT movie_id, COUNT(*) AS fans FROM liked GROUP BY movie_id),
+n AS (SELECT COUNT(DISTINCT user_id) AS n FROM liked),
+pairs AS (SELECT a.movie_id, b.movie_id AS other_movie_id, COUNT(*) AS n_both
+          FROM liked a JOIN liked b ON a.user_id = b.user_id AND a.movie_id != b.movie_id GROUP BY 1, 2)
+SELECT p.movie_id, other_movie_id, n_both, n_both / n AS support, n_both / f.fans AS confidence,
+       n_both / f.fans / (g.fans / n) AS lift
+FROM pairs p JOIN fans f ON f.movie_id = p.movie_id JOIN fans g ON g.movie_id = other_movie_id, n
+WHERE n_both * 1000 >= n
+"""
+
 MOVIES_CONFORM_SQL = r"""
 SELECT CAST(id AS INTEGER) AS id, title,
        CASE WHEN genre_concat IS NULL THEN NULL
@@ -341,6 +359,26 @@ def ratings_conform(spark: SparkSession, data_dir: str, quarantine_path: str | N
     return rt.conformed_usable(ratings)
 
 
+RATING_DOCUMENT_SCHEMA = "user_id bigint, movie_id bigint, rating float"
+
+
+def load_rating_documents(spark: SparkSession, collections: dict[str, str], fmt: str = "json",
+                          schema: str = RATING_DOCUMENT_SCHEMA, **options: str) -> DataFrame:
+    """Rating documents of several ``collections`` (name to path) from any data source, as typed records.
+
+    They are read under the declared ``schema``, so no pass infers one and fields it lacks are skipped. An id
+    that does not fit 32 bits fails the job with a clear error. Every document is kept, whatever its rating.
+    """
+    from quarry.sources.files import read_store
+    parts = [rt.conform(read_store(spark, path, fmt, schema, **options), name)
+             .select(F.lit(name).alias("collection"), "user_id", "movie_id", "rating")
+             for name, path in collections.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def load_movie_documents(spark: SparkSession, path: str) -> DataFrame:
     """Movie documents from JSON lines under the declared schema ``id int, title string,
     genre_concat string``: a title stored as a JSON number comes back as its digits."""

@@ -97,8 +97,11 @@ def refit(ratings: DataFrame, personal: DataFrame, params: rec.Params):
     return rec.fit(all_usable_input(ratings, personal), params)
 
 
-def _refit_model(spark: SparkSession, data_dir: str):
+def _refit_model(spark: SparkSession, data_dir: str, model=None):
+    """(ratings, personal ratings, model): the tuned and refitted model, or the one given."""
     ratings, personal, labelled = _inputs(spark, data_dir)
+    if model is not None:
+        return ratings, personal, model
     best = rec.best_params(tune(ratings, personal, labelled))
     return ratings, personal, refit(ratings, personal, best)
 
@@ -115,9 +118,9 @@ def scored_candidates(model, ratings: DataFrame, personal: DataFrame, user_id: i
     return rec.score(model, cands).where(~F.isnan("prediction"))
 
 
-def recommend_for_user(spark: SparkSession, data_dir: str, user_id: int = 0, k: int = 50) -> DataFrame:
+def recommend_for_user(spark: SparkSession, data_dir: str, user_id: int = 0, k: int = 50, model=None) -> DataFrame:
     """``user_id``'s top ``k`` unrated movies by the refit model."""
-    ratings, personal, model = _refit_model(spark, data_dir)
+    ratings, personal, model = _refit_model(spark, data_dir, model)
     top = rec.top_k(scored_candidates(model, ratings, personal, user_id), k)
     return top.select("rank", "movie_id", "user_id", "prediction")
 
@@ -139,9 +142,9 @@ def save_recommendations(scored: DataFrame, store: str, fmt: str = "parquet", **
     return read_store(scored.sparkSession, store, fmt, **options)
 
 
-def recommendations_sink(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def recommendations_sink(spark: SparkSession, data_dir: str, store: str | None = None, model=None) -> DataFrame:
     """Replace the stored recommendations with every scored candidate of user 0."""
-    ratings, personal, model = _refit_model(spark, data_dir)
+    ratings, personal, model = _refit_model(spark, data_dir, model)
     store = store or run_folder(spark, "recommendations")
     return save_recommendations(scored_candidates(model, ratings, personal, 0), store)
 
@@ -152,34 +155,71 @@ def _rated_pairs(ratings: DataFrame, personal: DataFrame) -> DataFrame:
                                          rt.int_id("movie_id", "personal_ratings"))))
 
 
-def recommend_top_k_all_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def recommend_top_k_all_users(spark: SparkSession, data_dir: str, k: int = 10, model=None) -> DataFrame:
     """Every user's ``k`` best unrated movies by the refit model."""
-    ratings, personal, model = _refit_model(spark, data_dir)
+    ratings, personal, model = _refit_model(spark, data_dir, model)
     users = all_usable_input(ratings, personal).select("user_id")
     return rec.top_k_per_user(model, users, _rated_pairs(ratings, personal), k)
 
 
-def recommendation_coverage(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def recommendation_coverage(spark: SparkSession, data_dir: str, k: int = 10, model=None) -> DataFrame:
     """The share of rated movies that reach at least one user's top ``k``: how much of the catalogue the model surfaces."""
-    ratings, personal, model = _refit_model(spark, data_dir)
+    ratings, personal, model = _refit_model(spark, data_dir, model)
     users = all_usable_input(ratings, personal).select("user_id")
     top = rec.top_k_per_user(model, users, _rated_pairs(ratings, personal), k)
     return rec.catalogue_coverage(top, rt.rated_movies(ratings, personal))
 
 
-def recommend_personal_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def recommend_personal_users(spark: SparkSession, data_dir: str, k: int = 10, model=None) -> DataFrame:
     """The ``k`` best unrated movies of every user with personal ratings."""
-    ratings, personal, model = _refit_model(spark, data_dir)
+    ratings, personal, model = _refit_model(spark, data_dir, model)
     users = rt.personal_users(personal)
     return rec.top_k_per_user(model, users, _rated_pairs(ratings, personal), k)
 
 
-def similar_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def similar_movies(spark: SparkSession, data_dir: str, k: int = 10, model=None) -> DataFrame:
     """Every movie's ``k`` nearest movies by cosine of the refit model's item factors."""
-    _, _, model = _refit_model(spark, data_dir)
+    _, _, model = _refit_model(spark, data_dir, model)
     return rec.similar_items(model, k)
 
 
+def recommend_from_saved_model(spark: SparkSession, data_dir: str, store: str | None = None,
+                               user_id: int = 0) -> DataFrame:
+    """Tune, refit and save the model, then score ``user_id``'s candidates with the saved copy.
+
+    ``fitted_prediction`` is the prediction of the model before it was saved. Other jobs take the saved copy as
+    their ``model`` and fit nothing.
+    """
+    ratings, personal, labelled = _inputs(spark, data_dir)
+    params = rec.best_params(tune(ratings, personal, labelled))
+    model = refit(ratings, personal, params)
+    store = store or run_folder(spark, "model")
+    rec.save_model(model, params, store)
+    saved, _ = rec.load_model(spark, store)
+    fitted = scored_candidates(model, ratings, personal, user_id).withColumnRenamed("prediction", "fitted_prediction")
+    return rec.score(saved, fitted).select("movie_id", "prediction", "fitted_prediction")
+
+
+def recommendation_ranking_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """How often the tuned model's top ``k`` holds movies that users went on to like, beside the most-rated movies."""
+    ratings, personal, labelled = _inputs(spark, data_dir)
+    train = rt.training_input(labelled, personal)
+    _, model = tune_models(ratings, personal, labelled)
+    relevant = (rt.split_rows(labelled, "test").where(F.col("rating") >= 4).select("user_id", "movie_id").distinct()
+                .join(train.select("user_id").distinct(), "user_id", "left_semi").checkpoint())
+    popular = rec.ranking_quality(rec.most_rated_per_user(relevant, train, k), relevant, "popular", k)
+    tuned = rec.ranking_quality(rec.top_k_per_user(model, relevant, train, k), relevant, "model", k)
+    return popular.crossJoin(tuned.drop("n_users"))
+
+
+def recommender_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year by year, the error on that year's ratings of a model and a mean that know only earlier years."""
+    ensure_checkpoint_dir(spark)
+    timed = rt.usable(read_table(spark, data_dir, "ratings")).where(F.col("rated_at").isNotNull())
+    utc_year = F.year(F.to_utc_timestamp("rated_at", F.current_timezone()))
+    return rec.backtest(timed.select(rt.int_id("user_id"), rt.int_id("movie_id"), "rating", utc_year.alias("year")), FIXED)
+
+
 def recommendations_with_titles(spark: SparkSession, data_dir: str, user_id: int = 0,
                                 k: int = 50) -> DataFrame:
     """``user_id``'s top ``k`` recommendations with titles and genres."""
@@ -195,7 +235,7 @@ def movie_recommendation_job(spark: SparkSession, data_dir: str, store: str | No
     ratings, personal, labelled = _inputs(spark, data_dir)
     rt.split_counts(labelled).show()
     baseline = rt.mean_baseline(labelled).first()
-    ratings.sparkSession.createDataFrame([baseline]).show()
+    spark.createDataFrame([baseline], "train_mean double, baseline_rmse double, n_test bigint").show()
     grid, best_model = tune_models(ratings, personal, labelled)
     grid.show()
     holdout(ratings, personal, labelled, grid, best_model, baseline).show(truncate=False)

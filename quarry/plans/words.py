@@ -104,6 +104,24 @@ SELECT '(' || word || ',' || CAST(COUNT(*) AS VARCHAR) || ')' AS value FROM kept
 """
 
 
+def source_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most characteristic words of every source document."""
+    return words.source_keywords(read_table(spark, data_dir, "text_lines"))
+
+
+SOURCE_KEYWORDS_SQL = _TOKENS_CTE + """
+, counts AS (SELECT source, word, COUNT(*) AS count FROM kept GROUP BY source, word),
+scored AS (
+  SELECT source, word, count, COUNT(*) OVER (PARTITION BY word) AS n_sources,
+         round(count * ln(((SELECT COUNT(DISTINCT source) FROM text_lines) + 1)
+                          / (COUNT(*) OVER (PARTITION BY word) + 1)), 6) AS score
+  FROM counts)
+SELECT source, rank, word, count, n_sources, score FROM (
+  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY source ORDER BY score DESC, word) AS INTEGER) AS rank FROM scored)
+WHERE rank <= 10
+"""
+
+
 def load_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files below ``path``, one ``value`` row each."""
     from quarry.sources.files import read_text_lines
@@ -122,15 +140,15 @@ def save_word_counts(counts: DataFrame, out_path: str) -> DataFrame:
 
 
 def word_frequency_job(spark: SparkSession, in_path: str, out_path: str, k: int = 10) -> DataFrame:
-    """Read text files, count cleaned words, show the ``k`` most frequent and save every count.
+    """Read text files, count cleaned words, save every count and show the ``k`` most frequent.
 
     Returns the counts as read back from ``out_path``'s lines, parsed into
     ``word, count``: a word is everything between the first ``(`` and the last comma.
     """
-    counts = words.word_count(load_text_lines(spark, in_path))
-    words.top_words(counts, k).show(k, truncate=False)
-    saved = save_word_counts(counts, out_path)
-    return saved.selectExpr(
+    saved = save_word_counts(words.word_count(load_text_lines(spark, in_path)), out_path)
+    counts = saved.selectExpr(
         "substring(value, 2, length(value) - 2) AS body").selectExpr(
         "substring(body, 1, length(body) - locate(',', reverse(body))) AS word",
         "CAST(substring_index(body, ',', -1) AS BIGINT) AS count")
+    words.top_words(counts, k).show(k, truncate=False)
+    return counts

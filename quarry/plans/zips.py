@@ -138,6 +138,25 @@ def state_distinct_cities_approx(spark: SparkSession, data_dir: str) -> DataFram
     return pop.distinct_cities(zip_table(spark, data_dir))
 
 
+def population_within_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every ZIP code, the ZIP codes and the population within 50 km."""
+    return pop.population_within_reach(zip_table(spark, data_dir))
+
+
+POPULATION_WITHIN_REACH_SQL = """
+WITH places AS (
+  SELECT _id, pop, radians(loc[1]) AS a, radians(loc[2]) AS b FROM zip_codes
+  WHERE len(loc) = 2 AND NOT isnan(loc[1]) AND NOT isnan(loc[2])
+    AND loc[1] BETWEEN -180 AND 180 AND loc[2] BETWEEN -90 AND 90),
+near AS (
+  SELECT p._id, COUNT(*) AS n_zips, CAST(SUM(q.pop) AS BIGINT) AS population FROM places p JOIN places q
+    ON 2 * 6371 * asin(sqrt(least(1, pow(sin((q.b - p.b) / 2), 2)
+                                     + cos(p.b) * cos(q.b) * pow(sin((q.a - p.a) / 2), 2)))) <= 50
+  GROUP BY p._id)
+SELECT z._id AS zip, n_zips, population FROM zip_codes z LEFT JOIN near USING (_id)
+"""
+
+
 def load_zip_records(spark: SparkSession, path: str) -> DataFrame:
     """ZIP records from JSON lines under an inferred schema, ``_id`` renamed to ``zip``.
 

@@ -20,12 +20,14 @@ CASES = {
     "city_population_sql": (zips.city_population_sql, zips.CITY_POPULATION_SQL),
     "top_cities_per_state": (zips.top_cities_per_state, zips.TOP_CITIES_PER_STATE_SQL),
     "city_namesakes": (zips.city_namesakes, zips.CITY_NAMESAKES_SQL),
+    "population_within_reach": (zips.population_within_reach, zips.POPULATION_WITHIN_REACH_SQL),
     "zip_predicate_filter": (zips.zip_predicate_filter, zips.ZIP_PREDICATE_FILTER_SQL),
     "tokenize_lines": (words.tokenize_lines, words.TOKENIZE_LINES_SQL),
     "clean_tokens": (words.clean_tokens, words.CLEAN_TOKENS_SQL),
     "word_count": (words.word_count, words.WORD_COUNT_SQL),
     "top_words": (words.top_words, words.TOP_WORDS_SQL),
     "word_pairs": (words.word_pairs, words.WORD_PAIRS_SQL),
+    "source_keywords": (words.source_keywords, words.SOURCE_KEYWORDS_SQL),
     "word_count_by_source": (words.word_count_by_source, words.WORD_COUNT_BY_SOURCE_SQL),
     "ratings_split": (ratings.ratings_split, ratings.RATINGS_SPLIT_SQL),
     "split_counts": (ratings.split_counts, ratings.SPLIT_COUNTS_SQL),
@@ -38,6 +40,7 @@ CASES = {
     "candidates_with_titles": (ratings.candidates_with_titles, ratings.CANDIDATES_WITH_TITLES_SQL),
     "personal_candidates": (ratings.personal_candidates, ratings.PERSONAL_CANDIDATES_SQL),
     "ratings_conform": (ratings.ratings_conform, ratings.RATINGS_CONFORM_SQL),
+    "movies_liked_together": (ratings.movies_liked_together, ratings.MOVIES_LIKED_TOGETHER_SQL),
     "ratings_latest": (ratings.ratings_latest, ratings.RATINGS_LATEST_SQL),
     "movies_conform": (ratings.movies_conform, ratings.MOVIES_CONFORM_SQL),
     "ratings_duplicate_pairs": (ratings.ratings_duplicate_pairs, ratings.RATINGS_DUPLICATE_PAIRS_SQL),
