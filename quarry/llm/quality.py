@@ -93,8 +93,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
         return pd.Series([statistics(t) for t in texts.fillna("")])
 
     known = labels.where(F.col("quality").isin(0, 1)).select(F.col(key).alias("id"), F.col("quality").cast("double"))
-    rows = (docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(known, "id")
-            .select(measured("text").alias("stats"), "quality").checkpoint())
+    # measured before the join, so that it may shuffle statistics but never texts
+    rows = (docs.select(F.col(key).alias("id"), measured(text).alias("stats")).join(known, "id")
+            .select("stats", "quality").checkpoint())
     moments = rows.select(F.posexplode("stats").alias("i", "x")).groupBy("i").agg(
         F.avg("x").alias("middle"), F.stddev_pop("x").alias("spread")).collect()
     draw = np.random.default_rng(seed)
