@@ -242,3 +242,16 @@ def test_notices_are_found_where_they_stand(spark):
         assert found[i, name]["containment"] == 1 and found[i, name]["first_word"] == 33
     assert 0.8 <= found[50, "MIT"]["containment"] < 1
     assert not {0, 51} & {doc for doc, _ in found}
+
+
+def test_short_notices_are_found(spark):
+    notices = {"one": "Copyleft", "three": "All rights reserved.", "four": "In the public domain", "five": "Free for any lawful use"}
+    rows = [(1, "all rights are reserved"), (2, "ALL RIGHTS RESERVED"), (3, "so it is: copyleft, all rights\nreserved"),
+            (4, "now in the public domain. free for any lawful use"), (5, "rights reserved all")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {tuple(r) for r in licenses.find_notices(docs, notices).collect()}
+    assert found == {(2, "three", 1.0, 0, 2), (3, "one", 1.0, 3, 3), (3, "three", 1.0, 4, 6), (4, "four", 1.0, 1, 4),
+                     (4, "five", 1.0, 5, 9)}
+    assert {r["license"] for r in licenses.find_notices(docs).collect()} == {"All rights reserved (line)"}
+    with pytest.raises(ValueError, match="without words"):
+        licenses.find_notices(docs, {"none": "..."})
