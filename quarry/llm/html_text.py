@@ -134,8 +134,9 @@ def main_text(page: str) -> str:
 
     Each block gives points for its length and commas to its containers, half as many for each level up,
     less the share of its text inside links. The container with most points is kept, or the whole article or main
-    element around it. Of its siblings, those with a fifth of its points are kept too, and paragraphs and headings
-    that stand beside it. Menus, forms, notices and other asides are never kept.
+    element around it. What stands beside it is kept too, however short, unless half of its text is inside links:
+    its siblings and, without an article or main element, all else around it. Paragraphs and headings beside it
+    always stay. Menus, forms, notices and other asides are never kept.
     """
     elements, blocks = parse(page)
     blocks = [b for b in blocks if not elements[b.element].aside]
@@ -155,14 +156,26 @@ def main_text(page: str) -> str:
         if elements[i].tag in ("article", "main"):
             best = i
         i = elements[i].parent
-    kept = {best}
-    if elements[best].tag not in ("body", "html", "main"):
-        kept |= {i for i, e in enumerate(elements) if e.parent == elements[best].parent and i != best and not e.aside and (
-            points.get(i, 0.0) >= 0.2 * points.get(best, 0.0) or e.tag in ("p", "h1", "h2"))}
+    length, linked = [0] * len(elements), [0] * len(elements)
+    for b in blocks:
+        i = b.element
+        while i >= 0:
+            length[i] += len(b.text)
+            linked[i] += b.linked
+            i = elements[i].parent
+    path, around, i = {best}, set(), best
+    while elements[i].tag not in ("body", "html", "main") and elements[i].parent >= 0:
+        i = elements[i].parent
+        path.add(i)
+        around.add(i)
+        if elements[best].tag == "article":
+            break
+    kept = {best} | {i for i, e in enumerate(elements) if e.parent in around and i not in path and not e.aside and (
+        2 * linked[i] < length[i] or e.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6"))}
     inside = [False] * len(elements)
     for i, e in enumerate(elements):
         inside[i] = i in kept or e.parent >= 0 and inside[e.parent]
-    return "\n\n".join(b.text for b in blocks if inside[b.element])
+    return "\n\n".join(b.text for b in blocks if inside[b.element] or b.element in around and 2 * b.linked < len(b.text))
 
 
 def extract_text(pages: DataFrame, page: str = "html") -> DataFrame:

@@ -255,3 +255,15 @@ def test_short_notices_are_found(spark):
     assert {r["license"] for r in licenses.find_notices(docs).collect()} == {"All rights reserved (line)"}
     with pytest.raises(ValueError, match="without words"):
         licenses.find_notices(docs, {"none": "..."})
+
+
+def test_short_sections_beside_a_long_one_stay():
+    line = "<p>A sentence of some length, with commas, that says a thing.</p>"
+    beside = ["<div><p>A short end.</p></div>", "<ul><li>one point</li></ul>", "<table><tr><td>a cell</td></tr></table>",
+              "<blockquote>a quote</blockquote>", "<h3>a heading</h3>", "bare words"]
+    links = "<div><a href='/a'>Elsewhere</a> <a href='/b'>More</a></div>"
+    for page in (f"<body><div>{line * 20}</div>{links}{''.join(beside)}</body>",
+                 f"<body><div><div>{line * 20}</div></div>{links}{''.join(beside)}</body>"):
+        text = html_text.main_text(page).split("\n\n")
+        assert len(text) == 26
+        assert text[20:] == ["A short end.", "one point", "a cell", "a quote", "a heading", "bare words"]
