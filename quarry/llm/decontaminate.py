@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.columns import unpack, whole_row
+from quarry.session import ensure_checkpoint_dir
 
 #: Words of a test phrase, words indexed at once, and the distance of sampled suffix positions.
 PHRASE, SHARD_WORDS, SAMPLED = 10, 1 << 20, 8
-#: A larger benchmark must be passed in parts, since every task holds its phrases.
+#: A larger benchmark is searched for in parts of so many words, since every task holds a part's phrases.
 MOST_BENCHMARK_WORDS = 5_000_000
 
 #: Runs of digits, letters and bytes of non-ASCII characters, in lower-cased UTF-8.
@@ -124,11 +125,29 @@ class FmIndex:
         return self.sample[self.samples[row]] + walked
 
 
-def search_texts(texts: list[str], phrases: Phrases) -> list[tuple[int, int, list[str], list[tuple[int, int]]]]:
+def benchmark_parts(items: list[tuple[str, str]], length: int, most: int) -> Iterator[list[tuple[str, str]]]:
+    """``items`` in parts of about ``most`` words, at least one; a longer item is cut so that no phrase is lost."""
+    held: list[tuple[str, str]] = []
+    size = 0
+    for item, text in items:
+        words = words_of(text)
+        for at in range(0, max(1, len(words) - length + 1), most):
+            piece = words[at:at + most + length - 1]
+            if held and size + len(piece) > most:
+                yield held
+                held, size = [], 0
+            held.append((item, b" ".join(piece).decode()))
+            size += len(piece)
+    yield held
+
+
+def search_texts(texts: list[str], phrases: Phrases, earlier: Iterable[tuple[list[str], list[tuple[int, int]]]] = (),
+                 ) -> list[tuple[int, int, list[str], list[tuple[int, int]]]]:
     """For every text: its words, the words hit, the items found and the character spans to cut.
 
     Only runs of benchmark words that are long enough for the shortest phrase can hold one; the index is built
-    over those, with a separator between them.
+    over those, with a separator between them. ``earlier`` has the items and spans already found in each text, which
+    are merged with the new ones.
     """
     found = [words_of(t) for t in texts]
     sizes = np.array([len(w) for w in found], np.int64)
@@ -155,8 +174,14 @@ def search_texts(texts: list[str], phrases: Phrases) -> list[tuple[int, int, lis
             np.add.at(change, at, 1)
             np.add.at(change, at + n, -1)
             pairs += [(d, p, items) for d, p in np.unique(np.stack([doc[at], phrase], 1), axis=0).tolist()]
-    hit = np.cumsum(change[:-1]) > 0
     owned: dict[int, set[str]] = {}
+    for i, (items, spans) in enumerate(earlier):
+        for begin, end in spans:
+            change[starts[i] + len(words_of(texts[i][:begin]))] += 1
+            change[starts[i] + len(words_of(texts[i][:end]))] -= 1
+        if len(items):
+            owned[i] = set(items)
+    hit = np.cumsum(change[:-1]) > 0
     for d, p, items in pairs:
         owned.setdefault(d, set()).update(items[p])
     out = []
@@ -191,7 +216,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
 
     Words are compared in lower case (A-Z). A test phrase is any ``length`` words in a row of an item, or a
     whole shorter item. Every text is searched whole; overlapping occurrences merge into one span of
-    characters, counted from 0 and without the end.
+    characters, counted from 0 and without the end. A benchmark of over ``MOST_BENCHMARK_WORDS`` words is searched
+    for in parts, one after another, with ``docs`` and the finds so far checkpointed in between.
 
     Null and empty texts have no words, and items without words no phrases. An item without id is found as "".
     Repeated rows are marked alike. An empty table gives an empty table. Columns of ``docs`` named like an
@@ -199,21 +225,34 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     """
     rows = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("")).alias("item"),
                             F.coalesce(F.col(item_text), F.lit("")).alias("text"))
-    size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > 6 * MOST_BENCHMARK_WORDS:
-        raise ValueError(f"the benchmark has {size} characters; search for it in parts")
-    phrases = docs.sparkSession.sparkContext.broadcast(Phrases.of([tuple(r) for r in rows.collect()], length))
-
-    @F.pandas_udf("n_words long, n_hit long, items array<string>, spans array<struct<begin: int, end: int>>")
-    def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [row for texts in shards(batch.fillna("").tolist()) for row in search_texts(texts, phrases.value)]
-            frame = pd.DataFrame(found, columns=["n_words", "n_hit", "items", "spans"])
-            frame["spans"] = [[{"begin": a, "end": b} for a, b in spans] for spans in frame["spans"]]
-            yield frame
-
-    # not deterministic, to Spark: else a filter on the result would search every text a second time
-    found = docs.select(whole_row(docs).alias("row"), search.asNondeterministic()(F.col(text)).alias("found"))
+    spark = docs.sparkSession
+
+    def searched(part: list[tuple[str, str]]) -> Callable[..., Column]:
+        phrases = spark.sparkContext.broadcast(Phrases.of(part, length))
+
+        @F.pandas_udf("n_words long, n_hit long, items array<string>, spans array<struct<begin: int, end: int>>")
+        def search(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+            for batch, items, begins, ends in batches:
+                earlier = zip(items, map(zip, begins, ends))
+                found = [row for texts in shards(batch.fillna("").tolist())
+                         for row in search_texts(texts, phrases.value, islice(earlier, len(texts)))]
+                frame = pd.DataFrame(found, columns=["n_words", "n_hit", "items", "spans"])
+                frame["spans"] = [[{"begin": a, "end": b} for a, b in spans] for spans in frame["spans"]]
+                yield frame
+
+        # not deterministic, to Spark: else a filter on the result would search every text a second time
+        return search.asNondeterministic()
+
+    found = None
+    for part in benchmark_parts([tuple(r) for r in rows.collect()], length, MOST_BENCHMARK_WORDS):
+        if found is None:
+            none = [F.array().cast(f"array<{kind}>") for kind in ("string", "int", "int")]
+            found = docs.select(whole_row(docs).alias("row"), searched(part)(F.col(text), *none).alias("found"))
+        else:
+            ensure_checkpoint_dir(spark)
+            found = found.checkpoint()
+            found = found.select("row", searched(part)(
+                F.col("row")[text], "found.items", "found.spans.begin", "found.spans.end").alias("found"))
     return found.select(*unpack(docs, "row", {c: F.col(f"found.{c}") for c in ("n_words", "n_hit", "items", "spans")}))
 
 

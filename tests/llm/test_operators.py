@@ -267,3 +267,17 @@ def test_short_sections_beside_a_long_one_stay():
         text = html_text.main_text(page).split("\n\n")
         assert len(text) == 26
         assert text[20:] == ["A short end.", "one point", "a cell", "a quote", "a heading", "bare words"]
+
+
+def test_a_large_benchmark_is_searched_in_parts(spark, monkeypatch):
+    draw = random.Random(5)
+    items = [(f"i{i}", sentence(draw, n)) for i, n in enumerate([300, 40, 12, 4, 25, 60])]
+    words = [text.split() for _, text in items]
+    docs = [(0, sentence(draw, 50)), (1, None), (2, " ".join(["é", *words[0][95:130], "x", *words[4], *words[5][:30], "y"])),
+            (3, " ".join([*words[1][5:30], *words[1][3:20], "z", *words[3]])), (4, items[0][1])]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    whole = sorted(decontaminate.find_passages(docs, benchmark).collect())
+    assert [len(r["items"]) for r in whole] == [0, 0, 3, 2, 1]
+    monkeypatch.setattr(decontaminate, "MOST_BENCHMARK_WORDS", 50)
+    assert sorted(decontaminate.find_passages(docs, benchmark).collect()) == whole
