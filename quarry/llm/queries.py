@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, html_text, licenses, minhash, mixing, quality, sharding, simhash, toxicity, url_filter
+from quarry.llm import align, bpe, decontaminate, html_text, licenses, manifest, minhash, mixing, quality, sharding, simhash, toxicity, url_filter
 from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import read_table
 
@@ -92,3 +97,45 @@ def compare_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
 def find_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """License notices inside documents."""
     return licenses.find_notices(read_table(spark, sf_dir, "documents"))
+
+
+@F.arrow_udf("string")
+def ids_sha256(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """SHA-256 of token ids as little-endian unsigned 32-bit integers, in hex."""
+    for batch in batches:
+        yield pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4").tobytes()).hexdigest() for ids in batch], pa.string())
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Checksums of each document's byte-level BPE tokens and of the text that they decode to."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    encoded = bpe.encode_texts(docs, bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_sha256("ids").alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def prove_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's proof that it belongs to the corpus, tried on texts of which every second lost its line breaks."""
+    docs = read_table(spark, sf_dir, "documents")
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    cut = F.when(fold(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    proofs = manifest.prove(docs.select(
+        "doc_id", "source", manifest.leaf_digest([*values, F.col("text")]).alias("leaf"), manifest.leaf_digest([*values, cut]).alias("seen")))
+    folded = manifest.fold(F.col("seen"), F.col("path"))
+    return proofs.select("doc_id", "leaf", "subroot", "root",
+                         F.sha2(F.array_join(manifest.siblings(F.col("path")), "").cast("binary"), 256).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def align_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where two tokenizers cut each document alike, and how common the pairs of their tokens are that belong together."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    aligned = align.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    rated = align.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups", "text"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
