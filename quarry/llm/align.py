@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from quarry.llm.columns import quoted
+from quarry.llm.columns import quoted, text_blocks
 from quarry.session import run_folder
 
-#: Characters of text that are aligned at once.
-BLOCK_CHARS = 4 << 20
+#: Characters of text that are aligned at once, and words whose tokens a worker remembers before it starts anew.
+BLOCK_CHARS, MOST_WORDS = 2 << 20, 300_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -26,19 +28,41 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+class Words(dict):
+    """Token ids, as bytes, of words with a space before them. No token reaches over a space into the next word."""
+
+    def encode(self, texts: list[str], encode: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
+        """The ids of whole texts with a space before them; ``encode`` is asked for words not met before.
+
+        A text with a double space, or with a space at one end, is encoded whole, since tokens may hold several spaces.
+        """
+        if len(self) > MOST_WORDS:
+            self.clear()
+        cut = [t.split(" ") for t in texts]
+        cut = [[t] if "" in words else words for t, words in zip(texts, cut)]
+        new = list(set(chain.from_iterable(cut)).difference(self))
+        for at in range(0, len(new), 10_000):
+            part = new[at:at + 10_000]
+            self.update(zip(part, [array("i", ids).tobytes() for ids in encode(part)]))
+        packed = [b"".join(map(self.__getitem__, words)) for words in cut]
+        ends = np.cumsum([0, *map(len, packed)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
 class ByteLevel:
     """A byte-level vocabulary of the tokenizers library, given as the text of its file."""
 
     def __init__(self, file: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(file)
+        self.tokenizer, self.words = Tokenizer.from_str(file), Words()
         self.tokenizer.encode_special_tokens = True
         signs = byte_alphabet()
         self.tokens = [bytes(signs.get(c, 0) for c in self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        return self.words.encode(texts, lambda words: [
+            e.ids for e in self.tokenizer.encode_batch_fast([" " + w for w in words], add_special_tokens=False)])
 
 
 class PieceLevel:
@@ -47,13 +71,13 @@ class PieceLevel:
     def __init__(self, file: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        self.processor = SentencePieceProcessor(model_proto=file)
+        self.processor, self.words = SentencePieceProcessor(model_proto=file), Words()
         pieces = [self.processor.id_to_piece(i) for i in range(self.processor.get_piece_size())]
         self.tokens = [bytes([int(p[3:5], 16)]) if self.processor.is_byte(i) else p.replace("▁", " ").encode()
                        for i, p in enumerate(pieces)]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.processor.encode(texts, num_threads=1)
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        return self.words.encode(texts, lambda words: self.processor.encode(words, num_threads=1))
 
 
 def spelled(ids: pa.Array, tokens: pa.Array, starts: np.ndarray) -> pa.Array:
@@ -76,8 +100,7 @@ def align_block(texts: list[str], one: ByteLevel | PieceLevel, other: ByteLevel
     """
     sides, whole = [], np.ones(len(texts), bool)
     for side in (one, other):
-        found = side.encode(texts)
-        lists = pa.array(found, pa.list_(pa.int32()))
+        lists = side.encode(texts)
         sides.append((lists, pa.array(side.tokens, pa.binary())))
         spelling = spelled(lists.flatten(), sides[-1][1], lists.offsets.to_numpy())
         whole &= np.fromiter((s.as_py() == b" " + t.encode() for s, t in zip(spelling, texts)), bool, len(texts))
@@ -119,20 +142,6 @@ def align_block(texts: list[str], one: ByteLevel | PieceLevel, other: ByteLevel
     return pa.concat_tables([out, none]).take(pa.array(place))
 
 
-def text_blocks(texts: list[str]) -> Iterator[list[str]]:
-    """``texts`` in groups of about ``BLOCK_CHARS`` characters."""
-    held: list[str] = []
-    size = 0
-    for text in texts:
-        held.append(text)
-        size += len(text)
-        if size >= BLOCK_CHARS:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
-
-
 FOUND = ("n_a long, n_b long, n_groups long, n_links long, groups string, links array<struct<a: int, b: int, times: int>>, "
          "block long")
 
@@ -157,12 +166,10 @@ def align_tokens(docs: DataFrame, byte_level: str, piece_level: str, text: str =
         sides = ByteLevel(files.value[0]), PieceLevel(files.value[1])
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            parts = []
-            for texts in text_blocks(pc.fill_null(batch, "").to_pylist()):
-                table = align_block(texts, *sides)
-                parts.append(table.append_column("block", pa.array(np.full(len(texts), number))).combine_chunks().to_struct_array())
+            for texts in text_blocks(batch, BLOCK_CHARS):
+                table = align_block(texts, *sides).append_column("block", pa.array(np.full(len(texts), number)))
+                yield from table.combine_chunks().to_struct_array().chunks
                 number += 1
-            yield pa.concat_arrays([chunk for part in parts for chunk in part.chunks])
 
     # not deterministic, to Spark: else each use of a field would align the text again
     found = docs.select(*[F.col(quoted(c)) for c in docs.columns], aligned.asNondeterministic()(F.col(text)).alias("found aligned"))

@@ -5,22 +5,22 @@ from __future__ import annotations
 import base64
 import codecs
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.columns import unpack, whole_row
+from quarry.llm.columns import text_blocks, unpack, whole_row
 
 #: How texts are cut before merging: English contractions, words, numbers, other signs and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CUT = regex.compile(PATTERN).findall
 
 #: Remembered states, neighbours and pieces; a worker that has met more forgets them all and starts anew.
-MOST_STATES, MOST_PIECES = 200_000, 1_000_000
+MOST_STATES, MOST_PIECES = 150_000, 400_000
 #: Bytes read before certain tokens are emitted.
 AHEAD = 4096
 
@@ -63,7 +63,7 @@ class Transducer:
     def forget(self) -> None:
         self.numbers: dict[tuple, int] = {}
         self.states: list[tuple[tuple[int | None, int], ...]] = []
-        self.steps: list[dict[int, tuple[int, int]]] = []
+        self.steps: dict[int, int] = {}
         self.apart: dict[tuple[int, int], bool] = {}
         self.number(((None, 0),))
 
@@ -73,7 +73,6 @@ class Transducer:
         if found is None:
             self.numbers[readings] = found = len(self.states)
             self.states.append(readings)
-            self.steps.append({})
         return found
 
     def halves(self, token: int) -> tuple[int, int] | None:
@@ -107,8 +106,8 @@ class Transducer:
             self.apart[left, right] = False
         return self.apart[left, right]
 
-    def step(self, state: int, byte: int) -> tuple[int, int]:
-        """The state after one more byte, and the last token of the text up to here."""
+    def step(self, state: int, byte: int) -> int:
+        """The state after one more byte, times 2^32, plus the last token of the text up to here."""
         grown, last = [], None
         for before, node in self.states[state]:
             node = self.after.get(node << 8 | byte)
@@ -120,7 +119,7 @@ class Transducer:
             if self.goes_on[node]:
                 grown.append((before, node))
         grown.append((last, 0))
-        self.steps[state][byte] = found = self.number(tuple(grown)), last
+        self.steps[state << 8 | byte] = found = self.number(tuple(grown)) << 32 | last
         return found
 
     def encode(self, piece: bytes) -> list[int]:
@@ -130,8 +129,9 @@ class Transducer:
         last: list[int] = []  # of the text up to each byte since the last certain token
         for at in range(0, len(piece), AHEAD):
             for byte in piece[at:at + AHEAD]:
-                state, token = self.steps[state].get(byte) or self.step(state, byte)
-                last.append(token)
+                found = self.steps.get(state << 8 | byte) or self.step(state, byte)
+                state = found >> 32
+                last.append(found & 0xFFFFFFFF)
             # go back from the open readings until they meet
             places = {len(last)} if at + AHEAD >= len(piece) else {len(last) - self.depth[node] for _, node in self.states[state]}
             while len(places) > 1:
@@ -139,11 +139,11 @@ class Transducer:
                 places.remove(place)
                 places.add(place - len(self.tokens[last[place - 1]]))
             sure = place = places.pop()
-            found = []
+            certain = []
             while place:
-                found.append(last[place - 1])
-                place -= len(self.tokens[found[-1]])
-            out += reversed(found)
+                certain.append(last[place - 1])
+                place -= len(self.tokens[certain[-1]])
+            out += reversed(certain)
             del last[:sure]
         return out
 
@@ -186,6 +186,11 @@ class Decoder:
         return text
 
 
+def decode_ids(ids: np.ndarray, tokens: dict[int, bytes]) -> str:
+    stream = Decoder(tokens)
+    return "".join(stream.feed(ids[at:at + AHEAD].tolist(), at + AHEAD >= len(ids)) for at in range(0, len(ids), AHEAD))
+
+
 class Tokenizer:
     """A vocabulary with what a worker has learned from it so far."""
 
@@ -212,10 +217,6 @@ class Tokenizer:
         first, *words = text.split(" ")
         return b"".join([*map(self.pieces.__getitem__, CUT(first)), *map(self.words.__getitem__, words)])
 
-    def decode(self, ids: list[int]) -> str:
-        stream = Decoder(self.transducer.tokens)
-        return "".join(stream.feed(ids[at:at + AHEAD], at + AHEAD >= len(ids)) for at in range(0, len(ids), AHEAD))
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The vocabulary of a rank file: a base64 token and its rank on each line."""
@@ -223,38 +224,36 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def encoder(tokenizer) -> Column:
-    """A function from a text column to its ids; ``tokenizer`` is a broadcast :class:`Tokenizer`."""
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
+    """``docs`` with ids: the tokens of every whole text.
+
+    Each match of ``PATTERN`` is merged on its own. There are no special tokens: their strings in a text are ordinary
+    text. Null and empty texts have no ids. Repeated rows are encoded alike. An empty table gives an empty table. A
+    column of ``docs`` named ids is replaced.
+    """
+    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer(ranks))
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            packed = [tokenizer.value.encode(text.as_py() or "") for text in batch]
-            ends = np.cumsum([0, *map(len, packed)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            for texts in text_blocks(batch):
+                packed = [tokenizer.value.encode(t) for t in texts]
+                ends = np.cumsum([0, *map(len, packed)]) // 4
+                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
     # not deterministic, to Spark: else each use of the ids would encode the text again
-    return encode.asNondeterministic()
+    encoded = docs.select(whole_row(docs).alias("row"), encode.asNondeterministic()(F.col(text)).alias("ids"))
+    return encoded.select(*unpack(docs, "row", {"ids": F.col("ids")}))
 
 
-def decoder(tokenizer) -> Column:
-    """A function from a column of ids to their text."""
+def decoding(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[str], Column]:
+    """A function from a column of ids to the text that they stand for; null reads as an empty text."""
+    tokens = spark.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([tokenizer.value.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch], pa.string())
+            yield pa.array([decode_ids(ids.values.to_numpy() if ids.is_valid else np.zeros(0, np.int32), tokens.value)
+                            for ids in batch], pa.string())
 
     return decode
-
-
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
-    """``docs`` with ids (the tokens of every whole text, array<int>) and decoded (the text that they stand for).
-
-    Each match of ``PATTERN`` is merged on its own. There are no special tokens: their strings in a text are ordinary
-    text. Null and empty texts have no ids and decode to an empty text. Repeated rows are encoded alike. An empty
-    table gives an empty table. Columns of ``docs`` named ids or decoded are replaced.
-    """
-    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer(ranks))
-    encoded = docs.select(whole_row(docs).alias("row"), encoder(tokenizer)(F.col(text)).alias("ids"))
-    return encoded.select(*unpack(docs, "row", {"ids": F.col("ids"), "decoded": decoder(tokenizer)(F.col("ids"))}))

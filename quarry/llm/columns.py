@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
@@ -45,3 +47,17 @@ def unpack(docs: DataFrame, row: str, added: dict[str, Column]) -> list[Column]:
     taken = {name.lower() for name in added}
     kept = [F.col(row)[c].alias(c) for c in docs.columns if c.lower() not in taken]
     return kept + [column.alias(name) for name, column in added.items()]
+
+
+def text_blocks(batch: pa.Array, most: int = 1 << 20) -> Iterator[list[str]]:
+    """The texts of ``batch`` in groups of about ``most`` characters, in order; null reads as an empty text."""
+    held: list[str] = []
+    size = 0
+    for text in batch:
+        held.append(text.as_py() or "")
+        size += len(held[-1])
+        if size >= most:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
