@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from quarry.llm.columns import quoted, text_blocks
+from quarry.llm.columns import quoted, spelled, text_blocks
 from quarry.session import run_folder
 
 #: Characters of text that are aligned at once, and words whose tokens a worker remembers before it starts anew.
-BLOCK_CHARS, MOST_WORDS = 2 << 20, 300_000
+BLOCK_CHARS, MOST_WORDS = 1 << 20, 150_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -80,13 +80,6 @@ class PieceLevel:
         return self.words.encode(texts, lambda words: self.processor.encode(words, num_threads=1))
 
 
-def spelled(ids: pa.Array, tokens: pa.Array, starts: np.ndarray) -> pa.Array:
-    """The bytes of each text's tokens, joined; ``starts`` says where each text's tokens begin in ``ids``."""
-    data = tokens.take(ids)
-    ends = np.frombuffer(data.buffers()[1], np.int32)[:len(data) + 1] if len(data) else np.zeros(1, np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(ends[starts]), data.buffers()[2] or pa.py_buffer(b"")])
-
-
 def joined(ids: pa.Array, starts: np.ndarray) -> pa.Array:
     """The ids of each run as one text with commas."""
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), ids.cast(pa.string())), ",")
@@ -120,14 +113,22 @@ def align_block(texts: list[str], one: ByteLevel | PieceLevel, other: ByteLevel
     for name, table in zip("ab", tables):
         group = np.searchsorted(ends, table["end"].to_numpy())
         bounds.append(np.searchsorted(group, np.arange(len(ends) + 1)))
-        grouped.append(pa.table({"group": group, name: table[name]}).group_by(["group", name], use_threads=False).aggregate([([], "count_all")])
-                       .rename_columns(["group", name, f"n_{name}"]))
+        # an id counts once in a group that repeats it, so long runs of one sign make few pairs
+        long = np.diff(bounds[-1])[group] > 4
+        once = pa.table({"group": group, name: table[name], "n": np.ones(len(group), np.int64)})
+        some = once.filter(pa.array(long)).group_by(["group", name], use_threads=False).aggregate([("n", "sum")])
+        grouped.append(pa.concat_tables([once.filter(pa.array(~long)), some.rename_columns(["group", name, "n"])]).sort_by("group")
+                       if long.any() else once)
     doc_of = shared["doc"].to_numpy()
-    # each pair of ids once for each group, with the number of links it stands for; then once for each text
-    links = grouped[0].join(grouped[1], "group", join_type="inner", use_threads=False)
-    per_doc = pa.table({"doc": doc_of[links["group"].to_numpy()], "a": links["a"], "b": links["b"],
-                        "times": pc.multiply(links["n_a"], links["n_b"])}).group_by(["doc", "a", "b"], use_threads=False).aggregate(
-        [("times", "sum")]).sort_by([("doc", "ascending"), ("a", "ascending"), ("b", "ascending")])
+    # every id of one side with every id of the other side in its group
+    one_group, other_group = (t["group"].to_numpy() for t in grouped)
+    first = np.searchsorted(other_group, np.arange(len(ends) + 1))
+    partners = np.diff(first)[one_group]
+    left = np.repeat(np.arange(len(one_group)), partners)
+    right = np.arange(len(left)) + np.repeat(first[one_group] - np.r_[0, np.cumsum(partners)[:-1]], partners) if len(left) else left
+    per_doc = pa.table({"doc": doc_of[one_group[left]], "a": grouped[0]["a"].to_numpy()[left], "b": grouped[1]["b"].to_numpy()[right],
+                        "times": grouped[0]["n"].to_numpy()[left] * grouped[1]["n"].to_numpy()[right]}).group_by(
+        ["doc", "a", "b"], use_threads=False).aggregate([("times", "sum")]).sort_by("doc")
     at = np.searchsorted(per_doc["doc"].to_numpy(), np.arange(len(kept) + 1)).astype(np.int32)
     text_at = np.searchsorted(doc_of, np.arange(len(kept) + 1)).astype(np.int32)
     groups = pc.binary_join_element_wise(joined(flat[0], bounds[0]), joined(flat[1], bounds[1]), "|")
@@ -170,6 +171,7 @@ def align_tokens(docs: DataFrame, byte_level: str, piece_level: str, text: str =
                 table = align_block(texts, *sides).append_column("block", pa.array(np.full(len(texts), number)))
                 yield from table.combine_chunks().to_struct_array().chunks
                 number += 1
+            pa.default_memory_pool().release_unused()
 
     # not deterministic, to Spark: else each use of a field would align the text again
     found = docs.select(*[F.col(quoted(c)) for c in docs.columns], aligned.asNondeterministic()(F.col(text)).alias("found aligned"))
@@ -203,7 +205,8 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     kept = F.struct(*[F.col(quoted(c)) for c in names])
     aligned.select(kept.alias("kept"), "block", "links").write.parquet(folder)
     rows = spark.read.parquet(folder)
-    partial = rows.select("block", "links").mapInArrow(count_pairs, "block long, a int, b int, n long")
+    rows.select("block", "links").mapInArrow(count_pairs, "block long, a int, b int, n long").write.parquet(f"{folder}-pairs")
+    partial = spark.read.parquet(f"{folder}-pairs")
     totals = partial.groupBy("a", "b").agg(F.sum("n").alias("count"))
     highest = totals.groupBy("a").agg(F.max("count").alias("highest"))
     rated = totals.join(highest, "a").select("a", "b", "count", (F.col("count") == F.col("highest")).alias("best"))

@@ -9,20 +9,23 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.columns import text_blocks, unpack, whole_row
+from quarry.llm.columns import spelled, text_blocks, unpack, whole_row
 
 #: How texts are cut before merging: English contractions, words, numbers, other signs and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CUT = regex.compile(PATTERN).findall
 
 #: Remembered states, neighbours and pieces; a worker that has met more forgets them all and starts anew.
-MOST_STATES, MOST_PIECES = 150_000, 400_000
+MOST_STATES, MOST_PIECES = 120_000, 250_000
 #: Bytes read before certain tokens are emitted.
 AHEAD = 4096
+#: Bytes decoded at once.
+BUFFER = 1 << 16
 
 
 class Transducer:
@@ -173,24 +176,18 @@ class Words(dict):
 
 
 class Decoder:
-    """Token ids to text as they arrive. The state is the start of a character whose other bytes are still to come."""
+    """UTF-8 bytes to text as they arrive. The state is the start of a character whose other bytes are still to come."""
 
-    def __init__(self, tokens: dict[int, bytes]):
-        self.tokens, self.held = tokens, b""
+    def __init__(self):
+        self.held = b""
 
-    def feed(self, ids: Iterable[int], final: bool = False) -> str:
-        """The characters that ``ids`` complete. With ``final``, a character that stays cut short reads U+FFFD."""
-        data = self.held + b"".join(map(self.tokens.__getitem__, ids))
-        text, used = codecs.utf_8_decode(data, "replace", final)
-        self.held = data[used:]
+    def feed(self, data: bytes, final: bool = False) -> str:
+        """The characters that ``data`` completes. With ``final``, a character that stays cut short reads U+FFFD."""
+        text, used = codecs.utf_8_decode(self.held + data, "replace", final)
+        self.held = (self.held + data)[used:]
         return text
 
 
-def decode_ids(ids: np.ndarray, tokens: dict[int, bytes]) -> str:
-    stream = Decoder(tokens)
-    return "".join(stream.feed(ids[at:at + AHEAD].tolist(), at + AHEAD >= len(ids)) for at in range(0, len(ids), AHEAD))
-
-
 class Tokenizer:
     """A vocabulary with what a worker has learned from it so far."""
 
@@ -240,6 +237,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -
                 packed = [tokenizer.value.encode(t) for t in texts]
                 ends = np.cumsum([0, *map(len, packed)]) // 4
                 yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            pa.default_memory_pool().release_unused()
 
     # not deterministic, to Spark: else each use of the ids would encode the text again
     encoded = docs.select(whole_row(docs).alias("row"), encode.asNondeterministic()(F.col(text)).alias("ids"))
@@ -252,8 +250,14 @@ def decoding(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[str], Co
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        listed = pa.array([tokens.value.get(i, b"") for i in range(max(tokens.value) + 1)], pa.binary())
         for batch in batches:
-            yield pa.array([decode_ids(ids.values.to_numpy() if ids.is_valid else np.zeros(0, np.int32), tokens.value)
-                            for ids in batch], pa.string())
+            starts = np.cumsum([0, *pc.fill_null(pc.list_value_length(batch), 0).to_pylist()])
+            texts = []
+            for data in spelled(batch.flatten(), listed, starts):
+                stream, data = Decoder(), data.as_py()
+                texts.append("".join(stream.feed(data[at:at + BUFFER], at + BUFFER >= len(data)) for at in range(0, len(data), BUFFER)))
+            yield pa.array(texts, pa.string())
+            pa.default_memory_pool().release_unused()
 
     return decode

@@ -115,9 +115,10 @@ def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Checksums of each document's byte-level BPE tokens and of the text that they decode to."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = bpe.encode_texts(docs, ranks).withColumn("decoded", bpe.decoding(spark, ranks)("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_sha256("ids").alias("ids_sha256"),
-                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    encoded = bpe.encode_texts(docs, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_sha256("ids").alias("ids_sha256"),
+        bpe.decoding(spark, ranks)("ids").alias("decoded"))
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def prove_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
