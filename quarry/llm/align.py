@@ -181,12 +181,19 @@ def align_tokens(docs: DataFrame, byte_level: str, piece_level: str, text: str =
 
 
 def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(block, a, b, n): how many rows of each block hold a pair of ids, as far as a batch goes."""
+    """(block, a, b, n): how many rows of each block hold a pair of ids, as far as a batch goes.
+
+    Each block has a row with ids of -1 as well, so that one without links isn't missing.
+    """
     for batch in batches:
         links = batch.column("links")
         pairs = links.flatten()
         table = pa.table({"block": batch.column("block").take(pc.list_parent_indices(links)), "a": pairs.field("a"), "b": pairs.field("b")})
-        yield from table.group_by(["block", "a", "b"], use_threads=False).aggregate([([], "count_all")]).rename_columns(["block", "a", "b", "n"]).to_batches()
+        counts = table.group_by(["block", "a", "b"], use_threads=False).aggregate([([], "count_all")])
+        blocks = batch.column("block").unique()
+        none = pa.array(np.full(len(blocks), -1, np.int32))
+        yield from counts.rename_columns(["block", "a", "b", "n"]).to_batches()
+        yield pa.record_batch([blocks, none, none, pa.array(np.zeros(len(blocks), np.int64))], ["block", "a", "b", "n"])
 
 
 def rate_links(aligned: DataFrame) -> DataFrame:

@@ -38,15 +38,15 @@ def bitmap_index(docs: DataFrame) -> DataFrame:
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("id").bitwiseAND(63).cast("int"))).alias("bits"))
     entries = bits.groupBy("source", F.shiftright("word", ENTRY_BITS - WORD_BITS).alias("entry")).agg(
         F.array_sort(F.collect_list(F.struct("word", "bits"))).alias("words"), F.sum(F.bit_count("bits")).alias("n")).checkpoint()
-    low, high = entries.agg(F.min("entry"), F.max("entry")).first()
-    level, starts = entries.select("source", F.col("entry").alias("at"), "n"), []
-    while True:
-        above = F.shiftright("at", ENTRY_BITS)
-        order = Window.partitionBy("source", above).orderBy("at")
-        starts.append(level.select("source", "at", above.alias("above"), (F.sum("n").over(order) - F.col("n")).alias("before")))
-        level = level.groupBy("source", above.alias("at")).agg(F.sum("n").alias("n"))
-        if low is None or low >> ENTRY_BITS == high >> ENTRY_BITS:
-            break
+    low, high = entries.agg(F.coalesce(F.min("entry"), F.lit(0)), F.coalesce(F.max("entry"), F.lit(0))).first()
+    level, starts, last = entries.select("source", F.col("entry").alias("at"), "n"), [], False
+    while not last:
+        last = high - low < 1 << ENTRY_BITS
+        above = F.lit(0).cast("long") if last else F.shiftright("at", ENTRY_BITS)
+        level = level.withColumn("above", above)
+        order = Window.partitionBy("source", "above").orderBy("at")
+        starts.append(level.select("source", "at", "above", (F.sum("n").over(order) - F.col("n")).alias("before")))
+        level = level.groupBy("source", F.col("above").alias("at")).agg(F.sum("n").alias("n"))
         low, high = low >> ENTRY_BITS, high >> ENTRY_BITS
     placed = level.select("source", F.col("at").alias("above"), F.lit(0).cast("long").alias("start"), F.col("n").alias("total"))
     for own in reversed(starts):

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from quarry.llm import align, bpe, decontaminate, html_text, licenses, manifest, minhash, mixing, quality, sharding, simhash, toxicity, url_filter
 from quarry.session import ensure_checkpoint_dir
@@ -99,7 +100,7 @@ def find_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     return licenses.find_notices(read_table(spark, sf_dir, "documents"))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def ids_sha256(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """SHA-256 of token ids as little-endian unsigned 32-bit integers, in hex."""
     for batch in batches:

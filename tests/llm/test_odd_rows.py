@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from quarry.llm import decontaminate, html_text, licenses, minhash, mixing, quality, sharding, simhash, toxicity, url_filter
+from quarry.llm import align, bpe, decontaminate, html_text, licenses, manifest, minhash, mixing, quality, queries, sharding, simhash, toxicity, url_filter
 
 
 def labels(docs):
@@ -30,6 +30,10 @@ ADDING = {
     "toxicity": lambda d: toxicity.score_toxicity(d, labels(d)),
     "minhash": lambda d: minhash.compare_with_edits(d, rows_per_range=3),
     "simhash": simhash.group_near_copies,
+    "bpe": lambda d: bpe.encode_texts(d, bpe.read_ranks(queries.tokenizer_file("byte_bpe_50k.tiktoken"))),
+    "manifest": lambda d: manifest.prove(d, "text"),
+    "align": lambda d: align.rate_links(align.align_tokens(
+        d, queries.tokenizer_file("byte_bpe_50k.json"), queries.tokenizer_file("piece_bpe_32k.model"))),
 }
 
 
