@@ -221,13 +221,14 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     schema = StructType([*rows.schema["kept"].dataType.fields, StructField("n_best", LongType()), StructField("count_sum", LongType())])
 
     def rate(own: pa.Table, counts: pa.Table) -> pa.Table:
+        links = own["links"].combine_chunks()
         pairs = [pc.bit_wise_or(pc.shift_left(t["a"].cast(pa.int64()), 32), t["b"].cast(pa.int64())).to_numpy()
-                 for t in (pa.Table.from_struct_array(pc.list_flatten(own["links"])), counts)]
+                 for t in (pa.Table.from_struct_array(links.flatten()), counts)]
         order = np.argsort(pairs[1])
         place = order[np.searchsorted(pairs[1], pairs[0], sorter=order)] if len(order) else np.zeros(0, np.int64)
-        times = pc.struct_field(pc.list_flatten(own["links"]), "times").to_numpy().astype(np.int64)
-        ends = np.cumsum(np.r_[0, pc.list_value_length(own["links"]).to_numpy()])
-        out = pa.Table.from_struct_array(own["kept"])
+        times = pc.struct_field(links.flatten(), "times").to_numpy().astype(np.int64)
+        ends = np.cumsum(np.r_[0, pc.list_value_length(links).to_numpy()])
+        out = pa.Table.from_struct_array(own["kept"].combine_chunks())
         for name, values in (("n_best", counts["best"].to_numpy()), ("count_sum", counts["count"].to_numpy())):
             out = out.append_column(name, pa.array(np.diff(np.r_[0, np.cumsum(times * values[place])][ends]), pa.int64()))
         return out

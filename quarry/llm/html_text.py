@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -27,22 +27,37 @@ ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"select"})}
-#: Elements that never hold article text, and words in a class, id or role that say the same.
+#: Elements that never hold article text.
 ASIDE = RAW_HIDDEN | set("nav header footer aside form button select input textarea dialog menu search".split())
-ASIDE_NAME = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|complementary|consent|contentinfo
-|cookies?|disclaimer|disqus|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|notification
-|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)
-(?:$|[\s_-])""", re.I | re.X)
-NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
+#: What may stand in a head; anything else ends it.
+HEAD_PARTS = {"head", "title", "meta", "link", "base", "script", "style", "noscript", "template"}
+#: Names of such parts in a class, id or role. A name counts as a whole: words for its place or shape may follow.
+SHAPE = r"""(?:[-_](?:left|right|top|bottom|area|bar|block|box|buttons?|container|content|form|group|inner|items?|links?|list
+|outer|panel|posts?|articles?|section|signup|slot|wrap|wrapper|widget|\d+))*"""
+COMMENT_NAME = re.compile(rf"(?:[a-z]+[-_])*?(?:comments?|commentlist|disqus|replies|respond){SHAPE}", re.I | re.X)
+ASIDE_NAME = re.compile(rf"""(?!(?:has|no|with|without|hide|show|is|not)[-_])(?:[a-z]+[-_])*?(?:ads?|advert\w*|adsense|banner|breadcrumbs?|complementary
+|consent|contentinfo|cookies?|disclaimer|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|notification
+|pagination|popup|promo\w*|related|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget){SHAPE}""", re.I | re.X)
+ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+
+
+def attributes(text: str) -> dict[str, str]:
+    return {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(text)} if text else {}
+
+
+def is_hidden(said: dict[str, str]) -> bool:
+    return "hidden" in said or said.get("aria-hidden", "").lower() == "true" or bool(
+        re.search(r"display\s*:\s*none", said.get("style", ""), re.I))
 
 
 @dataclass
 class Element:
+    """``aside``: never article text, like all inside it. ``named``: not if its name is right."""
+
     tag: str
     parent: int
     aside: bool
-    blocks: list[int] = field(default_factory=list)
+    named: bool = False
 
 
 @dataclass
@@ -58,7 +73,8 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
     """The elements of a page and its blocks of text, in page order."""
     elements, blocks = [Element("html", -1, False)], []
     pieces: list[str] = []
-    linked, links, at, here = 0, 0, 0, 0
+    linked, at, here = 0, 0, 0
+    link: int | None = None  # the element in which an open link began
 
     def close_block() -> None:
         nonlocal linked
@@ -72,12 +88,12 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
         nonlocal linked
         text = html.unescape(text)
         pieces.append(text)
-        if links:
+        if link is not None:
             linked += len(text)
 
     def leave(tags: set[str], limits: set[str]) -> None:
         """End the outermost open element of ``tags`` that lies inside the nearest of ``limits``."""
-        nonlocal here
+        nonlocal here, link
         i, found = here, -1
         while i > 0 and elements[i].tag not in limits:
             if elements[i].tag in tags:
@@ -86,6 +102,8 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
         if found > 0:
             close_block()
             here = elements[found].parent
+            if link is not None and link >= found:
+                link = None
 
     while match := TOKEN.search(page, at):
         if match.start() > at:
@@ -96,39 +114,60 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
             continue
         if match[1] or match[4]:
             if tag == "a":
-                links = max(0, links - 1)
+                link = None
             elif tag in BLOCKS or tag in ASIDE:
-                leave({tag}, set() if tag != "p" else {"table", "td"}) if tag not in ("li", "p") else leave({tag}, {"ul", "ol", "table"})
+                leave({tag}, {"ul", "ol", "table"} if tag in ("li", "p") else set())
             continue
         names = match[3] or match[6] or ""
+        if tag not in HEAD_PARTS and elements[here].tag == "head":
+            leave({"head"}, set())
         if tag == "a":
-            links += 1
+            link = here if "href" in attributes(names) else None
         elif tag == "br":
             pieces.append(" ")
         if tag in RAW_TEXT:
             end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        if tag not in BLOCKS and tag not in ASIDE or tag in VOID and tag != "hr":
+        if tag not in BLOCKS and tag not in ASIDE or tag in VOID and tag != "hr" or tag in ("svg", "math") and names.endswith("/"):
             continue
-        links = 0 if tag != "p" and tag in BLOCKS and not links else links
         leave({"p"}, {"table", "td", "th", "li", "div", "section", "article", "aside", "body"} if tag != "p" else {"table", "td", "th"})
         if tag in ENDS:
             leave(*ENDS[tag])
         close_block()
         if tag == "hr":
             continue
-        said = " ".join(a or b or c for a, b, c in NAMES.findall(names))
-        aside = elements[here].aside or tag in ASIDE or tag not in ("body", "html", "article", "main") and bool(
-            said and ASIDE_NAME.search(said) or names and HIDDEN.search(names)) or tag == "article" and bool(
-            re.search(r"comment|reply", said, re.I))
-        elements.append(Element(tag, here, aside))
+        said = attributes(names)
+        called = " ".join(said.get(n, "") for n in ("class", "id", "role")).split()
+        whole = tag in ("body", "html", "main")
+        comment = not whole and any(map(COMMENT_NAME.fullmatch, called))
+        elements.append(Element(tag, here, elements[here].aside or tag in ASIDE or comment or not whole and is_hidden(said),
+                                not whole and tag != "article" and any(map(ASIDE_NAME.fullmatch, called))))
         here = len(elements) - 1
     add(page[at:])
     close_block()
+    drop_named(elements, blocks)
     return elements, blocks
 
 
+def drop_named(elements: list[Element], blocks: list[Block]) -> None:
+    """Set aside what is named so, but not an element that holds most of the text outside links.
+
+    That is the text in article and main elements where a page has some.
+    """
+    told = [False] * len(elements)
+    for i, e in enumerate(elements):
+        told[i] = e.tag in ("article", "main") or i > 0 and told[e.parent]
+    text = [b for b in blocks if not elements[b.element].aside]
+    own = [0] * len(elements)
+    for b in [b for b in text if told[b.element]] or text:
+        own[b.element] += len(b.text) - b.linked
+    for i in range(len(elements) - 1, 0, -1):
+        own[elements[i].parent] += own[i]
+    for i, e in enumerate(elements):
+        e.aside = e.aside or i > 0 and elements[e.parent].aside or e.named and 2 * own[i] <= own[0]
+
+
 def main_text(page: str) -> str:
     """The article of ``page``: its blocks of text, joined by blank lines.
 

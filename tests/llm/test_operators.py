@@ -281,3 +281,24 @@ def test_a_large_benchmark_is_searched_in_parts(spark, monkeypatch):
     assert [len(r["items"]) for r in whole] == [0, 0, 3, 2, 1]
     monkeypatch.setattr(decontaminate, "MOST_BENCHMARK_WORDS", 50)
     assert sorted(decontaminate.find_passages(docs, benchmark).collect()) == whole
+
+
+LINES = "<p>A sentence of some length, with commas, that says a thing.</p>" * 4
+
+
+@pytest.mark.parametrize("page", [
+    f"<html><head><title>No</title><meta charset=utf-8><body>{LINES}</body></html>",
+    f"<html><head><title>No</title>{LINES}",
+    f"<body><div class='content has-sidebar'>{LINES}</div></body>",
+    f"<body><div class='sidebar'>{LINES}</div><p class=menu>no</p></body>",
+    f"<body><div title='the hidden cost'>{LINES}</div></body>",
+    f"<article>{LINES[:65]}<section id='notice-periods'>{LINES[65:]}</section></article>",
+    f"<article>{LINES[:65]}<svg width=1 /><div>{LINES[65:]}</div></article>",
+    f"<article>{LINES[:65]}<p><a name='s2'></p><section>{LINES[65:]}</section></article>",
+    f"<body><div>{LINES[:65]}<p><a name='s2'></div><div>{LINES[65:]}</div></body>",
+    f"<article>{LINES}<ol class='commentlist'><li>Nice read, thanks, a lot</ol></article>",
+    f"<article>{LINES}</article><div class='comments-area'><p>{'Nice read, thanks, a lot. ' * 40}</p></div>",
+    f"<article>{LINES}<div hidden>no</div><div style='display: none'>no</div><svg><text>no</text></svg></article>",
+])
+def test_whole_articles_stay(page):
+    assert html_text.main_text(page) == "\n\n".join(["A sentence of some length, with commas, that says a thing."] * 4)
