@@ -9,37 +9,37 @@ from quarry.llm.columns import unpack, whole_row
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 29, bucket_bytes: int = 16 << 20,
-                        key: str = "doc_id", text: str = "text") -> DataFrame:
+                        partition_bytes: int = 1 << 30, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` in random order, cut into ``shards`` parts: adds shard and slot.
 
     First pass: a seeded hash scatters the rows uniformly over buckets of about ``bucket_bytes`` of text.
     Second pass: each bucket is brought together, shuffled in memory by Fisher-Yates and laid behind the
-    bucket before it. The line of all buckets is cut into shards whose row counts differ by one at most;
-    slots count from 0 in each shard.
+    bucket before it. The rows of the whole line are dealt to the shards in turn, so their counts differ by one at
+    most; slots count from 0 in each shard. Only one bucket of a task is in memory at a time: a large corpus has many
+    buckets to a partition of up to about ``partition_bytes``, a small one as many partitions as the session's shuffles.
 
-    Rows with null text or key take part. Rows that agree in key and text share a bucket. With fewer rows
+    Rows with null text or key take part. Rows that agree in key and text share a bucket, but no more often a shard
+    than others. With fewer rows
     than shards the last ones stay empty. An empty table gives an empty table. Columns of ``docs`` named
     shard or slot are replaced.
     """
     size = F.coalesce(F.octet_length(text), F.lit(0)) + 1
     total = docs.agg(F.sum(size)).first()[0] or 0
     buckets = max(1, -(-total // bucket_bytes))
+    partitions = min(buckets, max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // partition_bytes)))
     draw = F.xxhash64(F.lit(seed), F.col(key), F.col(text))
     bucket = F.pmod(draw, F.lit(buckets)).alias("bucket")
     counts = docs.select(bucket).groupBy("bucket").agg(F.count("*").alias("n"))
     starts = counts.select(
-        "bucket", (F.sum("n").over(Window.orderBy("bucket")) - F.col("n")).alias("start"),
-        F.sum("n").over(Window.partitionBy()).alias("rows"))
+        "bucket", (F.sum("n").over(Window.orderBy("bucket")) - F.col("n")).alias("start"))
     gathered = (docs.select(bucket, draw.alias("draw"), whole_row(docs).alias("row"))
-                .repartition(buckets, "bucket").sortWithinPartitions("bucket", "draw")
+                .repartition(partitions, "bucket").sortWithinPartitions("bucket", "draw")
                 .groupBy("bucket").agg(F.collect_list("row").alias("held")))
     shuffled = (gathered.join(F.broadcast(starts) if buckets < 100_000 else starts, "bucket")
-                .select("start", "rows", F.posexplode(F.shuffle("held", seed)).alias("place", "row")))
+                .select("start", F.posexplode(F.shuffle("held", seed)).alias("place", "row")))
     place = F.col("start") + F.col("place")
-    placed = shuffled.select("row", "rows", place.alias("at"),
-                             F.floor(place * shards / F.col("rows")).cast("int").alias("part"))
-    first = F.ceil(F.col("part") * F.col("rows") / shards)
-    return placed.select(*unpack(docs, "row", {"shard": F.col("part"), "slot": (F.col("at") - first).cast("long")}))
+    return shuffled.select(*unpack(docs, "row", {
+        "shard": (place % shards).cast("int"), "slot": F.floor(place / shards).cast("long")}))
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
