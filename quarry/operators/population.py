@@ -241,6 +241,19 @@ def distinct_cities(zips: DataFrame) -> DataFrame:
 EARTH_KM = 6371.0
 
 
+def population_subtotals(zips: DataFrame) -> DataFrame:
+    """Population and ZIP codes by state, ZIP prefix and city with every subtotal, from one scan.
+
+    ``by_state``, ``by_prefix`` and ``by_city`` say which columns a row groups by, so a missing state or city in the data
+    is told apart from a subtotal. Each record counts once in each of the eight groupings.
+    """
+    rows = zips.select("state", F.substring(F.col(_zip_col(zips)), 1, 3).alias("zip_prefix"), "city", "pop")
+    flags = [(F.grouping(c) == 0).alias(f"by_{c.removeprefix('zip_')}") for c in ("state", "zip_prefix", "city")]
+    return (rows.cube("state", "zip_prefix", "city")
+            .agg(*flags, F.count(F.lit(1)).alias("num_zips"), F.sum("pop").alias("population"))
+            .select("by_state", "by_prefix", "by_city", "state", "zip_prefix", "city", "num_zips", "population"))
+
+
 def population_within_reach(zips: DataFrame, radius_km: float = 50.0) -> DataFrame:
     """For each ZIP code, the ZIP codes at most ``radius_km`` away and their population (``zip, n_zips, population``).
 

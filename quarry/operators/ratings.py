@@ -105,7 +105,7 @@ def mean_baseline(labelled_rows: DataFrame) -> DataFrame:
     m, n = F.col("train_mean"), F.col("n_test")
     mse = F.greatest((F.col("_q") - 2 * m * F.col("_s") + n * m * m) / n, F.lit(0.0))
     return sums.select("train_mean",
-                       F.when(n > 0, F.sqrt(mse)).alias("baseline_rmse"), "n_test")
+                       F.when((n > 0) & m.isNotNull(), F.sqrt(mse)).alias("baseline_rmse"), "n_test")
 
 
 def cold_start_pairs(labelled_rows: DataFrame, personal: DataFrame) -> DataFrame:
@@ -187,6 +187,74 @@ def latest_ratings(rows: DataFrame) -> DataFrame:
                     F.col("_b.t").alias("rated_at")))
 
 
+def changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What turns one version of a rating store into another: a row per pair that differs.
+
+    ``change`` is insert, delete or update; the old and new values are null where that version lacks the pair. Both
+    versions hold a pair once. Two nulls are equal.
+    """
+    before = old.select("user_id", "movie_id", F.col("rating").alias("old_rating"), F.col("rated_at").alias("old_rated_at"),
+                        F.lit(True).alias("in_old"))
+    after = new.select("user_id", "movie_id", "rating", "rated_at", F.lit(True).alias("in_new"))
+    same = F.col("rating").eqNullSafe(F.col("old_rating")) & F.col("rated_at").eqNullSafe(F.col("old_rated_at"))
+    change = F.when(F.col("in_old").isNull(), "insert").when(F.col("in_new").isNull(), "delete").when(~same, "update")
+    return (before.join(after, ["user_id", "movie_id"], "full").withColumn("change", change).where(F.col("change").isNotNull())
+            .select("user_id", "movie_id", "change", "old_rating", "old_rated_at", "rating", "rated_at"))
+
+
+def apply_changes(old: DataFrame, changed: DataFrame) -> DataFrame:
+    """The new version of a store from its old one and :func:`changes`."""
+    kept = old.join(changed, ["user_id", "movie_id"], "left_anti").select("user_id", "movie_id", "rating", "rated_at")
+    return kept.unionByName(changed.where(F.col("change") != "delete").select("user_id", "movie_id", "rating", "rated_at"))
+
+
+def _earlier(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows`` with the number and mean of the ratings of the same ``key`` made strictly before each.
+
+    Ratings are summed by hour first. The hours before a rating's own come from those sums, so only the ratings of one
+    key and hour are ever sorted together, however many a key has.
+    """
+    hour = F.floor(F.col("micros") / 3_600_000_000)
+    rating = F.col("rating").cast("double")
+    hours = rows.groupBy(key, hour.alias("hour")).agg(F.count(F.lit(1)).alias("n"), F.sum(rating).alias("s"))
+    past = Window.partitionBy(key).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(key, "hour", F.coalesce(F.sum("n").over(past), F.lit(0)).alias("n"), F.coalesce(F.sum("s").over(past), F.lit(0.0)).alias("s"))
+    within = Window.partitionBy(key, "hour").orderBy("micros").rangeBetween(Window.unboundedPreceding, -1)
+    count = F.col("n") + F.count(F.lit(1)).over(within)
+    total = F.col("s") + F.coalesce(F.sum(rating).over(within), F.lit(0.0))
+    return (rows.withColumn("hour", hour).join(hours, [key, "hour"])
+            .withColumns({f"{name}_n": count, f"{name}_avg": F.try_divide(total, count)}).drop("hour", "n", "s"))
+
+
+def with_history(ratings: DataFrame) -> DataFrame:
+    """Usable timed ratings with what was known just before each: earlier ratings of its movie and of its user.
+
+    ``movie_n, movie_avg`` and ``user_n, user_avg`` count strictly earlier ratings, repeats included; without any the mean
+    is null. Nothing later leaks in, whatever the order of arrival.
+    """
+    rows = usable(ratings).where(F.col("rated_at").isNotNull()).select(
+        "user_id", "movie_id", "rating", "rated_at", F.unix_micros("rated_at").alias("micros"))
+    return _earlier(_earlier(rows, "movie_id", "movie"), "user_id", "user").drop("micros").select(
+        "user_id", "movie_id", "rating", "rated_at", "movie_n", "movie_avg", "user_n", "user_avg")
+
+
+def top_movies_per_genre(ratings: DataFrame, movies: DataFrame, k: int = 10, prior: int = 10) -> DataFrame:
+    """The ``k`` best-rated movies of every genre: ``genre, rank, movie_id, title, n_ratings, score``.
+
+    Each user's current rating counts. A score is the mean with ``prior`` more ratings of the overall mean, so few
+    ratings weigh less. Ratings become one row per movie before the catalogue is joined.
+    """
+    per_movie = latest_ratings(usable(ratings)).groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.sum(F.col("rating").cast("double")).alias("total"))
+    overall = per_movie.agg((F.sum("total") / F.sum("n_ratings")).alias("mean"))
+    score = F.round((F.col("total") + prior * F.col("mean")) / (F.col("n_ratings") + prior), 6)
+    scored = per_movie.crossJoin(F.broadcast(overall)).select("movie_id", "n_ratings", score.alias("score"))
+    listed = movies.select(F.col("id").alias("movie_id"), "title", F.explode(genre_set("genre_concat")).alias("genre"))
+    order = Window.partitionBy("genre").orderBy(F.desc("score"), "movie_id")
+    return (listed.join(scored, "movie_id").withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+            .select("genre", "rank", "movie_id", "title", "n_ratings", "score"))
+
+
 def duplicate_pairs(ratings: DataFrame) -> DataFrame:
     """(user_id, movie_id) pairs with two or more rows, valid or not."""
     r = F.col("rating")

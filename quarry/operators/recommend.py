@@ -61,7 +61,9 @@ def estimator(params: Params, num_blocks: int | None = None,
 
 
 def fit(train: DataFrame, params: Params, num_blocks: int | None = None) -> ALSModel:
-    return estimator(params, num_blocks or NUM_BLOCKS).fit(train)
+    """A model of ``train``. Without ``num_blocks`` the session's ``quarry.als.blocks`` counts, else ``NUM_BLOCKS``."""
+    blocks = num_blocks or int(train.sparkSession.conf.get("quarry.als.blocks", str(NUM_BLOCKS)))
+    return estimator(params, blocks).fit(train)
 
 
 def save_model(model: ALSModel, params: Params, store: str) -> None:

@@ -54,15 +54,14 @@ def quantiles(df: DataFrame, keys: Sequence[str], column: str, probabilities: Se
 
 def frequent_items(items: DataFrame, column: str, support: float = 0.001,
                    error: float = 0.0005) -> DataFrame:
-    """Items whose share of all occurrences reaches ``support``, with their counts.
+    """Items whose share of all occurrences reaches ``support``, with their estimated counts.
 
-    Counts are exact: a two-step hash aggregate with partial counts per task (so a
-    hot item adds one row per task to the shuffle) and spilling when the distinct
-    items outgrow memory. The total comes from the same shuffled counts (Spark
-    reuses the exchange) as a scalar subquery. Every item with a
-    share of at least ``support`` is returned and nothing below ``support - error``.
+    One pass with a sketch of fixed size per task, merged at the end: distinct items are never shuffled. An estimate is
+    off by at most about half of ``error`` times the occurrences. Every item with a share of at least ``support`` is
+    returned and nothing below ``support - error``.
     """
-    counts = items.groupBy(F.col(column).alias("item")).agg(F.count(F.lit(1)).alias("est_count"))
-    # the total is a scalar subquery: Spark runs it once and compares every row with its value
-    total = counts.agg(F.sum("est_count")).scalar()
-    return counts.where(F.col("est_count") >= total * F.lit(support - error / 2))
+    tracked = 1 << math.ceil(math.log2(8 / error))
+    least = support - error / 2
+    found = items.agg(F.count(column).alias("total"), F.expr(f"approx_top_k(`{column}`, {math.ceil(1 / least)}, {tracked})").alias("top"))
+    return (found.select("total", F.explode("top").alias("t")).where(F.col("t.count") >= F.col("total") * F.lit(least))
+            .select("t.item", F.col("t.count").alias("est_count")))

@@ -425,3 +425,63 @@ SELECT user_id, movie_id, rating, rated_at FROM (
         UNION ALL SELECT user_id, movie_id, rating, rated_at FROM valid))
 WHERE rn = 1
 """
+
+
+def ratings_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable rating with the number and mean of the earlier ratings of its movie and of its user."""
+    return rt.with_history(*_tables(spark, data_dir, "ratings"))
+
+
+def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-rated movies of every genre, few ratings weighing less."""
+    return rt.top_movies_per_genre(*_tables(spark, data_dir, "ratings", "movies"))
+
+
+def rating_store_changes(spark: SparkSession, data_dir: str, copy: str | None = None) -> DataFrame:
+    """Merge the delivered lines into the rating store and return what that changed.
+
+    The changes are written to a table of their own. A stored copy of the old version is brought up to date from them
+    alone, as a new version in the folder ``copy``.
+    """
+    from quarry.plans import feeds
+    from quarry.session import run_folder
+    from quarry.sources import stores
+    ratings, lines = _tables(spark, data_dir, "ratings", "rating_lines")
+    store, copy = run_folder(spark, "rating_store"), copy or run_folder(spark, "rating_copy")
+    feeds.seed_store(store, ratings)
+    old = feeds.current_ratings(spark, store)
+    stores.write_version(old, copy)
+    feeds.upsert(spark, store, lines)
+    stores.write_version(rt.changes(old, feeds.current_ratings(spark, store)), f"{store}/changes")
+    changed = stores.read_current(spark, f"{store}/changes")
+    stores.write_version(rt.apply_changes(stores.read_current(spark, copy), changed), copy)
+    return changed
+
+
+RATINGS_WITH_HISTORY_SQL = f"""
+SELECT user_id, movie_id, rating, rated_at, COUNT(*) OVER m AS movie_n, AVG(CAST(rating AS DOUBLE)) OVER m AS movie_avg,
+       COUNT(*) OVER u AS user_n, AVG(CAST(rating AS DOUBLE)) OVER u AS user_avg
+FROM ratings WHERE {_USABLE} AND rated_at IS NOT NULL
+WINDOW m AS (PARTITION BY movie_id ORDER BY epoch_us(rated_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       u AS (PARTITION BY user_id ORDER BY epoch_us(rated_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+TOP_MOVIES_PER_GENRE_SQL = f"""
+WITH latest AS ({RATINGS_LATEST_SQL}),
+scored AS (
+  SELECT movie_id, COUNT(*) AS n_ratings,
+         round((SUM(CAST(rating AS DOUBLE)) + 10 * (SELECT AVG(CAST(rating AS DOUBLE)) FROM latest)) / (COUNT(*) + 10), 6) AS score
+  FROM latest GROUP BY movie_id),
+genres AS (SELECT DISTINCT id AS movie_id, title, unnest(string_split(genre_concat, '|')) AS genre FROM movies)
+SELECT genre, rank, movie_id, title, n_ratings, score FROM (
+  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY genre ORDER BY score DESC, movie_id) AS INTEGER) AS rank
+  FROM genres JOIN scored USING (movie_id) WHERE genre != '')
+WHERE rank <= 10
+"""
+
+RATING_STORE_CHANGES_SQL = f"""
+SELECT user_id, movie_id, CASE WHEN o.user_id IS NULL THEN 'insert' WHEN n.user_id IS NULL THEN 'delete' ELSE 'update' END AS change,
+       o.rating AS old_rating, o.rated_at AS old_rated_at, n.rating, n.rated_at
+FROM ({RATINGS_LATEST_SQL}) o FULL JOIN ({RATINGS_UPSERT_SQL}) n USING (user_id, movie_id)
+WHERE o.user_id IS NULL OR n.user_id IS NULL OR o.rating IS DISTINCT FROM n.rating OR o.rated_at IS DISTINCT FROM n.rated_at
+"""

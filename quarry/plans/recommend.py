@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarry.functions.metrics import percent_improvement
 from quarry.operators import ratings as rt
 from quarry.operators import recommend as rec
+from quarry.plans import feeds
 from quarry.session import ensure_checkpoint_dir, run_folder
 from quarry.sources import stores
 from quarry.sources.files import overwrite_store, read_store
@@ -125,19 +126,17 @@ def recommend_for_user(spark: SparkSession, data_dir: str, user_id: int = 0, k:
     return top.select("rank", "movie_id", "user_id", "prediction")
 
 
-def save_recommendations(scored: DataFrame, store: str, fmt: str = "parquet", **options: str) -> DataFrame:
+def save_recommendations(scored: DataFrame, store: str, fmt: str = "parquet", view: str = "recommendations",
+                         **options: str) -> DataFrame:
     """Replace the stored recommendations with ``movie_id, prediction double`` rows; return them read back.
 
-    With Parquet (the default) the rows become a new version of the store
-    folder and readers take the newest committed version, so nothing already
-    on disk is removed and a failed write is never read. Any other ``fmt``
-    (a document-store connector, JDBC, ...) is written through the data source's
+    With Parquet (the default) the rows are published under the name ``view``: readers of it get the last write only.
+    Any other ``fmt`` (a document-store connector, JDBC, ...) is written through the data source's
     own overwrite, which replaces the table or collection its options name.
     """
     out = scored.select("movie_id", F.col("prediction").cast("double").alias("prediction"))
     if fmt == "parquet" and not options:
-        stores.write_version(out, store)
-        return stores.read_current(scored.sparkSession, store)
+        return stores.publish(out, store, view)
     overwrite_store(out, store, fmt, **options)
     return read_store(scored.sparkSession, store, fmt, **options)
 
@@ -244,3 +243,29 @@ def movie_recommendation_job(spark: SparkSession, data_dir: str, store: str | No
     saved = save_recommendations(scored_candidates(model, ratings, personal, 0), store)
     saved.orderBy(F.desc("prediction"), F.asc("movie_id")).show(k, truncate=False)
     return saved
+
+
+def recommender_refresh_job(spark: SparkSession, data_dir: str, store: str | None = None, k: int = 10,
+                            view: str = "user_recommendations") -> DataFrame:
+    """Merge delivered rating files into the store, retune and refit on it, and publish ``k`` titled movies per user.
+
+    Without ``store`` a fresh one is started from the usable ``ratings`` rows. Invalid lines go to its quarantine, a file
+    that it has loaded counts once, and every step after the merge reads the merged store. The recommendations replace
+    those that ``view`` showed before.
+    """
+    ensure_checkpoint_dir(spark)
+    personal, movies = read_table(spark, data_dir, "personal_ratings"), read_table(spark, data_dir, "movies")
+    if store is None:
+        store = run_folder(spark, "rating_store")
+        feeds.seed_store(store, read_table(spark, data_dir, "ratings"))
+    feeds.upsert(spark, store, read_table(spark, data_dir, "rating_lines"))
+    merged = feeds.current_ratings(spark, store)
+    labelled = rt.labelled(merged)
+    grid, best_model = tune_models(merged, personal, labelled)
+    holdout(merged, personal, labelled, grid, best_model).show(truncate=False)
+    model = refit(merged, personal, rec.best_params(grid))
+    users = all_usable_input(merged, personal).select("user_id")
+    top = rec.top_k_per_user(model, users, _rated_pairs(merged, personal), k)
+    titles = movies.select(F.col("id").alias("movie_id"), "title")
+    titled = top.join(titles, "movie_id", "left").select("user_id", "rank", "movie_id", "title", "prediction")
+    return stores.publish(titled, f"{store}/recommendations", view)

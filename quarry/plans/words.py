@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import sketches, words
+from quarry.operators import search, sketches, words
+from quarry.session import run_folder
 from quarry.sources.tables import read_table
 
 
@@ -122,6 +123,46 @@ WHERE rank <= 10
 """
 
 
+def text_search(spark: SparkSession, data_dir: str, text: str | None = None, index: str | None = None) -> DataFrame:
+    """Lines of text that hold a word of ``text``, scored, with whether they hold all of it as a phrase.
+
+    Answers come from the saved ``index`` alone; without one the lines are indexed first. By default the two most
+    frequent words are searched for.
+    """
+    if index is None:
+        index = run_folder(spark, "text_index")
+        search.save_index(text_table(spark, data_dir), index)
+    return search.search(spark, index, search.most_frequent(spark, index, 2) if text is None else text)
+
+
+def likely_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare words that are one slip away from a word ten times as frequent, with that word."""
+    return search.likely_misspellings(text_table(spark, data_dir))
+
+
+_LOWER_CTE = _TOKENS_CTE + """
+, lowered AS (
+  SELECT line_id, pos, lower(word) AS word FROM cleaned
+  WHERE lower(word) NOT IN ('', 'a', 'an', 'the', 'this', 'to', 'for', 'and', '##', 'can', 'on', 'is',
+                            'in', 'of', 'also', 'if', 'with', 'you', 'or')),
+placed AS (SELECT line_id, word, ROW_NUMBER() OVER (PARTITION BY line_id ORDER BY pos) AS pos FROM lowered),
+frequent AS (SELECT word, COUNT(*) AS n FROM placed GROUP BY word)
+"""
+
+TEXT_SEARCH_SQL = _LOWER_CTE + """
+, wanted AS (SELECT word, ROW_NUMBER() OVER (ORDER BY n DESC, word) AS k FROM frequent ORDER BY n DESC, word LIMIT 2),
+lengths AS (SELECT line_id, COUNT(*) AS len FROM placed GROUP BY line_id),
+total AS (SELECT COUNT(*) AS n_lines, (SELECT COUNT(*) FROM placed) / COUNT(*) AS mean_len FROM text_lines),
+hits AS (SELECT line_id, p.word, COUNT(*) AS f FROM placed p JOIN wanted USING (word) GROUP BY line_id, p.word),
+holding AS (SELECT word, COUNT(*) AS n FROM hits GROUP BY word),
+phrases AS (SELECT DISTINCT a.line_id FROM placed a JOIN placed b ON a.line_id = b.line_id AND b.pos = a.pos + 1
+            WHERE a.word = (SELECT word FROM wanted WHERE k = 1) AND b.word = (SELECT word FROM wanted WHERE k = 2))
+SELECT line_id, SUM(ln(1 + (n_lines - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * len / mean_len))) AS score,
+       line_id IN (SELECT line_id FROM phrases) AS is_phrase
+FROM hits JOIN holding USING (word) JOIN lengths USING (line_id), total GROUP BY line_id
+"""
+
+
 def load_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files below ``path``, one ``value`` row each."""
     from quarry.sources.files import read_text_lines

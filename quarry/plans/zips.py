@@ -187,3 +187,15 @@ def zip_reports(zips_df: DataFrame, state: str = "CA", min_pop: int = 40000, k:
         (rows.where(F.col("report") == F.lit(name)).orderBy("rank")
          .select(*cols).show(k, truncate=False))
     return rows
+
+
+def population_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population and ZIP codes by state, ZIP prefix and city with every subtotal."""
+    return pop.population_subtotals(read_table(spark, data_dir, "zip_codes"))
+
+
+POPULATION_SUBTOTALS_SQL = """
+SELECT GROUPING(state) = 0 AS by_state, GROUPING(zip_prefix) = 0 AS by_prefix, GROUPING(city) = 0 AS by_city,
+       state, zip_prefix, city, COUNT(*) AS num_zips, CAST(SUM(pop) AS BIGINT) AS population
+FROM (SELECT state, substr(_id, 1, 3) AS zip_prefix, city, pop FROM zip_codes) GROUP BY CUBE (state, zip_prefix, city)
+"""

@@ -52,6 +52,11 @@ CASES = {
     "rating_line_rejects": (ratings.rating_line_rejects, ratings.RATING_LINE_REJECTS_SQL),
     "rating_lines_valid": (ratings.rating_lines_valid, ratings.RATING_LINES_VALID_SQL),
     "rating_lines_ingest": (ratings.rating_lines_ingest, ratings.RATING_LINES_VALID_SQL),
+    "population_subtotals": (zips.population_subtotals, zips.POPULATION_SUBTOTALS_SQL),
+    "text_search": (words.text_search, words.TEXT_SEARCH_SQL),
+    "ratings_with_history": (ratings.ratings_with_history, ratings.RATINGS_WITH_HISTORY_SQL),
+    "top_movies_per_genre": (ratings.top_movies_per_genre, ratings.TOP_MOVIES_PER_GENRE_SQL),
+    "rating_store_changes": (ratings.rating_store_changes, ratings.RATING_STORE_CHANGES_SQL),
     "ratings_upsert": (ratings.ratings_upsert, ratings.RATINGS_UPSERT_SQL),
 }
 
