@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from quarry.llm.columns import quoted, spelled, text_blocks
 from quarry.session import run_folder
 
-#: Characters of text that are aligned at once, and words whose tokens a worker remembers before it starts anew.
+#: Characters of text that are aligned at once, and words whose tokens a worker remembers before it forgets those not met since.
 BLOCK_CHARS, MOST_WORDS = 1 << 20, 150_000
 
 
@@ -31,16 +31,21 @@ def byte_alphabet() -> dict[str, int]:
 class Words(dict):
     """Token ids, as bytes, of words with a space before them. No token reaches over a space into the next word."""
 
+    old: dict[str, bytes] = {}
+
     def encode(self, texts: list[str], encode: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
         """The ids of whole texts with a space before them; ``encode`` is asked for words not met before.
 
         A text with a double space, or with a space at one end, is encoded whole, since tokens may hold several spaces.
         """
-        if len(self) > MOST_WORDS:
+        if len(self) > MOST_WORDS:  # words that still come are taken over from the old ones
+            self.old = dict(self)
             self.clear()
         cut = [t.split(" ") for t in texts]
         cut = [[t] if "" in words else words for t, words in zip(texts, cut)]
-        new = list(set(chain.from_iterable(cut)).difference(self))
+        new = set(chain.from_iterable(cut)).difference(self)
+        self.update({w: self.old[w] for w in new if w in self.old})
+        new = list(new.difference(self.old))
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
             self.update(zip(part, [array("i", ids).tobytes() for ids in encode(part)]))
