@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.graph import connected
+from quarry.session import ensure_checkpoint_dir
+
 # The literal table the report job prints first: language and share in percent.
 LANGUAGE_SHARES = [("Scala", 35), ("Python", 30), ("R", 15), ("Java", 20)]
 
@@ -254,31 +257,72 @@ def population_subtotals(zips: DataFrame) -> DataFrame:
             .select("by_state", "by_prefix", "by_city", "state", "zip_prefix", "city", "num_zips", "population"))
 
 
-def population_within_reach(zips: DataFrame, radius_km: float = 50.0) -> DataFrame:
-    """For each ZIP code, the ZIP codes at most ``radius_km`` away and their population (``zip, n_zips, population``).
-
-    Places are put on a sphere in a grid of cubes as wide as the radius, so all places in reach lie in the 27
-    cubes around a place, also near the poles and across the 180th meridian. An equality join on the cube finds
-    them, and records at one place are added up before it. A record without a usable location (longitude and
-    latitude in degrees) has nulls and counts for no other.
-    """
+def _located(zips: DataFrame) -> DataFrame:
+    """(zip, pop, lon, lat); both coordinates are null unless they are a longitude and a latitude in degrees."""
     lon, lat = F.get("loc", F.lit(0)), F.get("loc", F.lit(1))
     usable = (F.size("loc") == 2) & ~F.isnan(lon) & ~F.isnan(lat) & lon.between(-180, 180) & lat.between(-90, 90)
-    rows = zips.select(F.col(_zip_col(zips)).alias("zip"), "pop", F.when(usable, lon).alias("lon"),
+    return zips.select(F.col(_zip_col(zips)).alias("zip"), "pop", F.when(usable, lon).alias("lon"),
                        F.when(usable, lat).alias("lat"))
+
+
+def _within(places: DataFrame, radius_km: float) -> DataFrame:
+    """All pairs of ``places`` (lon, lat, ...) at most ``radius_km`` apart, a place with itself included.
+
+    The first place is (lon0, lat0), the second one keeps its columns; ``km`` is their distance. Places are put
+    on a sphere in a grid of cubes as wide as the radius, so all places in reach lie in the 27 cubes around a
+    place, also near the poles and across the 180th meridian. An equality join on the cube finds them.
+    """
     a, b = F.radians("lon"), F.radians("lat")
     cube = [F.floor(axis * EARTH_KM / radius_km) for axis in (F.cos(b) * F.cos(a), F.cos(b) * F.sin(a), F.sin(b))]
-    places = (rows.where(F.col("lon").isNotNull()).groupBy("lon", "lat")
-              .agg(F.count(F.lit(1)).alias("n"), F.sum("pop").alias("pop"))
-              .select("lon", "lat", "n", "pop", *[c.alias(name) for c, name in zip(cube, "xyz")]))
-    around = places.select(F.col("lon").alias("lon0"), F.col("lat").alias("lat0"), "x", "y", "z")
+    placed = places.select("*", *[c.alias(name) for c, name in zip(cube, "xyz")])
+    around = placed.select(F.col("lon").alias("lon0"), F.col("lat").alias("lat0"), "x", "y", "z")
     for axis in "xyz":
         around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
     half = lambda c: F.pow(F.sin(F.radians(c) / 2), 2)
     chord = half(F.col("lat") - F.col("lat0")) + (
         F.cos(F.radians("lat")) * F.cos(F.radians("lat0")) * half(F.col("lon") - F.col("lon0")))
     km = 2 * EARTH_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
-    reach = (around.join(places, ["x", "y", "z"]).where(km <= radius_km).groupBy("lon0", "lat0")
+    return around.join(placed, ["x", "y", "z"]).drop("x", "y", "z").withColumn("km", km).where(F.col("km") <= radius_km)
+
+
+def population_within_reach(zips: DataFrame, radius_km: float = 50.0) -> DataFrame:
+    """For each ZIP code, the ZIP codes at most ``radius_km`` away and their population (``zip, n_zips, population``).
+
+    Records at one place are added up before places are compared. A record without a usable location (longitude
+    and latitude in degrees) has nulls and counts for no other.
+    """
+    rows = _located(zips)
+    places = rows.where(F.col("lon").isNotNull()).groupBy("lon", "lat").agg(F.count(F.lit(1)).alias("n"), F.sum("pop").alias("pop"))
+    reach = (_within(places, radius_km).groupBy("lon0", "lat0")
              .agg(F.sum("n").alias("n_zips"), F.sum("pop").alias("population")))
     return (rows.join(reach, (F.col("lon") == F.col("lon0")) & (F.col("lat") == F.col("lat0")), "left")
             .select("zip", "n_zips", "population"))
+
+
+def urban_areas(zips: DataFrame, radius_km: float = 10.0, min_population: int = 50_000) -> DataFrame:
+    """The urban area of every ZIP code that lies in one (``zip, area, area_population``), whatever its city and state.
+
+    A place is dense if at least ``min_population`` people live at most ``radius_km`` around it. Dense places in
+    reach of each other form one area, also through a chain of others. Any other place in reach of a dense one
+    belongs to the nearest one's area (ties: the smaller ZIP code) and links no areas. An area is named by its
+    smallest dense ZIP code. Records without a usable location are in no area; a missing population counts 0.
+    """
+    ensure_checkpoint_dir(zips.sparkSession)
+    rows = _located(zips).where(F.col("lon").isNotNull()).select(
+        "zip", F.coalesce("pop", F.lit(0)).alias("pop"), F.struct("lon", "lat").alias("at"), "lon", "lat")
+    places = rows.groupBy("lon", "lat").agg(F.sum("pop").alias("pop"), F.min("zip").alias("first_zip"))
+    pairs = _within(places, radius_km).select(
+        F.struct(F.col("lon0").alias("lon"), F.col("lat0").alias("lat")).alias("at"),
+        F.struct("lon", "lat").alias("other"), "pop", "first_zip", "km").checkpoint()
+    dense = pairs.groupBy("at").agg(F.sum("pop").alias("people")).where(F.col("people") >= min_population).select("at")
+    to_dense = pairs.join(dense.select(F.col("at").alias("other")), "other").checkpoint()
+    roots = connected(to_dense.join(dense, "at").select(F.col("at").alias("a"), F.col("other").alias("b")))
+    centres = (to_dense.where(F.col("at") == F.col("other")).select("other", "first_zip")
+               .join(roots.withColumnRenamed("node", "other"), "other", "left")
+               .select("other", "first_zip", F.coalesce("root", "other").alias("root")))
+    names = centres.groupBy("root").agg(F.min("first_zip").alias("area"))
+    nearest = (to_dense.join(centres.join(names, "root").select("other", "area"), "other")
+               .groupBy("at").agg(F.min_by("area", F.struct("km", "first_zip")).alias("area")))
+    members = rows.join(nearest, "at").select("zip", "pop", "area")
+    return (members.join(members.groupBy("area").agg(F.sum("pop").alias("area_population")), "area")
+            .select("zip", "area", "area_population"))

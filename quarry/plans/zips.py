@@ -199,3 +199,32 @@ SELECT GROUPING(state) = 0 AS by_state, GROUPING(zip_prefix) = 0 AS by_prefix, G
        state, zip_prefix, city, COUNT(*) AS num_zips, CAST(SUM(pop) AS BIGINT) AS population
 FROM (SELECT state, substr(_id, 1, 3) AS zip_prefix, city, pop FROM zip_codes) GROUP BY CUBE (state, zip_prefix, city)
 """
+
+
+def urban_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The urban area of each ZIP code in one, with the people who live there."""
+    return pop.urban_areas(read_table(spark, data_dir, "zip_codes"))
+
+
+# dense: 50,000 people within 10 km; areas grow from one dense record to the next
+URBAN_AREAS_SQL = """
+WITH RECURSIVE places AS (
+  SELECT _id, COALESCE(pop, 0) AS pop, radians(loc[1]) AS a, radians(loc[2]) AS b FROM zip_codes
+  WHERE len(loc) = 2 AND NOT isnan(loc[1]) AND NOT isnan(loc[2])
+    AND loc[1] BETWEEN -180 AND 180 AND loc[2] BETWEEN -90 AND 90),
+near AS (
+  SELECT * FROM (
+    SELECT p._id AS zip, q._id AS other, q.pop, 2 * 6371 * asin(sqrt(least(1, pow(sin((q.b - p.b) / 2), 2)
+           + cos(p.b) * cos(q.b) * pow(sin((q.a - p.a) / 2), 2)))) AS km
+    FROM places p, places q) WHERE km <= 10),
+dense AS (SELECT zip FROM near GROUP BY zip HAVING SUM(pop) >= 50000),
+reached AS (
+  SELECT zip, zip AS other FROM dense
+  UNION
+  SELECT r.zip, n.other FROM reached r JOIN near n ON n.zip = r.other JOIN dense d ON d.zip = n.other),
+named AS (SELECT zip, MIN(other) AS area FROM reached GROUP BY zip),
+members AS (
+  SELECT n.zip, arg_min(area, (km, n.other)) AS area FROM near n JOIN named ON named.zip = n.other GROUP BY n.zip)
+SELECT m.zip, area, CAST(SUM(pop) OVER (PARTITION BY area) AS BIGINT) AS area_population
+FROM members m JOIN places ON _id = m.zip
+"""

@@ -21,6 +21,7 @@ CASES = {
     "top_cities_per_state": (zips.top_cities_per_state, zips.TOP_CITIES_PER_STATE_SQL),
     "city_namesakes": (zips.city_namesakes, zips.CITY_NAMESAKES_SQL),
     "population_within_reach": (zips.population_within_reach, zips.POPULATION_WITHIN_REACH_SQL),
+    "urban_areas": (zips.urban_areas, zips.URBAN_AREAS_SQL),
     "zip_predicate_filter": (zips.zip_predicate_filter, zips.ZIP_PREDICATE_FILTER_SQL),
     "tokenize_lines": (words.tokenize_lines, words.TOKENIZE_LINES_SQL),
     "clean_tokens": (words.clean_tokens, words.CLEAN_TOKENS_SQL),
