@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import functions as F
 
 from quarry.operators import words
 from quarry.plans import feeds
 from quarry.streaming import feeds as feed_streams
-from quarry.streaming import running
+from quarry.streaming import activity, running
 
 LINES = "line_id bigint, source string, value string"
 
@@ -84,3 +86,46 @@ def test_feed_stream_upsert_compacts_and_merges(spark, scratch):
     # batch 1 (the second) compacted into base version 2; batch 2's load is merged on read
     from quarry.sources import stores
     assert stores.committed_versions(spark, store + "/ratings") == [0, 2]
+
+
+RATINGS = "user_id bigint, movie_id bigint, rating float, rated_at timestamp"
+
+
+def _ratings(spark, *rows):
+    """Made-up ratings; times are minutes after a fixed midnight."""
+    start = datetime.datetime(2026, 3, 1, tzinfo=datetime.timezone.utc)
+    at = lambda m: None if m is None else start + datetime.timedelta(minutes=m)
+    return spark.createDataFrame([(u, m, r, at(t)) for u, m, r, t in rows], RATINGS).coalesce(1)
+
+
+def test_a_late_rating_joins_two_sittings(spark, scratch):
+    inbox, out, cp = scratch + "/in", scratch + "/out", scratch + "/cp"
+    start = lambda stream: activity.start_sittings(stream, out, cp)
+    read = lambda: sorted((r.user_id, r.session_start.minute, r.n_ratings, r.n_movies, r.avg_rating)
+                          for r in activity.read_sittings(spark, out).collect())
+    _ratings(spark, (1, 10, 4.0, 5), (1, 10, 4.0, 5), (1, 11, 1.0, 36), (2, 10, 5.0, 50), (2, 12, 5.0, 80),
+             (2, 12, float("nan"), 81), (3, 10, 3.0, None)).write.mode("append").parquet(inbox)
+    _run(spark, inbox, RATINGS, start)
+    assert read() == [(1, 5, 2, 1, 4.0), (1, 36, 1, 1, 1.0), (2, 50, 2, 2, 5.0)]  # exactly 30 minutes apart: one sitting
+    _ratings(spark, (1, 10, 3.0, 20)).write.mode("append").parquet(inbox)
+    _run(spark, inbox, RATINGS, start)
+    _run(spark, inbox, RATINGS, start)
+    assert read() == [(1, 5, 4, 2, 3.0), (2, 50, 2, 2, 5.0)]
+
+
+def test_late_ratings_take_a_burst_alert_back(spark, scratch):
+    inbox, counts, alerts, cp = scratch + "/in", scratch + "/counts", scratch + "/alerts", scratch + "/cp"
+    start = lambda stream: activity.start_burst_alerts(stream, counts, alerts, cp)
+    read = lambda: sorted((r.movie_id, r.day.day, r.n_raters, r.usual) for r in activity.read_burst_alerts(spark, alerts).collect())
+    day = 24 * 60
+    crowd = [(user, 7, 5.0, 20 * day + user) for user in range(6)]
+    _ratings(spark, *crowd, *crowd, *[(user, 8, 5.0, 20 * day) for user in range(4)]).write.mode("append").parquet(inbox)
+    _run(spark, inbox, RATINGS, start)
+    assert read() == [(7, 21, 6, 0.0)]  # repeats don't count, and four raters are too few
+    # 56 raters over the days before make 2 a day usual; 6 is not more than 3 times that
+    _ratings(spark, *[(100 + i, 7, 4.0, (i % 14 + 1) * day) for i in range(56)]).write.mode("append").parquet(inbox)
+    _run(spark, inbox, RATINGS, start)
+    assert read() == []
+    _ratings(spark, (50, 7, 4.0, 20 * day)).write.mode("append").parquet(inbox)
+    _run(spark, inbox, RATINGS, start)
+    assert read() == [(7, 21, 7, 2.0)]
