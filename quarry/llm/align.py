@@ -17,8 +17,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from quarry.llm.columns import quoted, spelled, text_blocks
 from quarry.session import run_folder
 
-#: Characters of text that are aligned at once, and words whose tokens a worker remembers before it forgets those not met since.
-BLOCK_CHARS, MOST_WORDS = 1 << 20, 150_000
+#: Characters of text whose links are counted together, and that are aligned at once.
+BLOCK_CHARS, PART_CHARS = 1 << 20, 1 << 18
+#: Words whose tokens a worker remembers before it forgets those not met since.
+MOST_WORDS = 50_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -170,12 +172,14 @@ def align_tokens(docs: DataFrame, byte_level: str, piece_level: str, text: str =
     @F.arrow_udf(FOUND)
     def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sides = ByteLevel(files.value[0]), PieceLevel(files.value[1])
-        number = TaskContext.get().partitionId() << 32
+        number, size = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            for texts in text_blocks(batch, BLOCK_CHARS):
+            for texts in text_blocks(batch, PART_CHARS):
                 table = align_block(texts, *sides).append_column("block", pa.array(np.full(len(texts), number)))
                 yield from table.combine_chunks().to_struct_array().chunks
-                number += 1
+                size += sum(map(len, texts))
+                if size >= BLOCK_CHARS:
+                    number, size = number + 1, 0
             pa.default_memory_pool().release_unused()
 
     # not deterministic, to Spark: else each use of a field would align the text again
@@ -188,17 +192,21 @@ def align_tokens(docs: DataFrame, byte_level: str, piece_level: str, text: str =
 def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(block, a, b, n): how many rows of each block hold a pair of ids, as far as a batch goes.
 
-    Each block has a row with ids of -1 as well, so that one without links isn't missing.
+    The rows of a block follow one another and are counted by themselves, which bounds the memory. Each block has a row
+    with ids of -1 as well, so that one without links isn't missing.
     """
     for batch in batches:
-        links = batch.column("links")
-        pairs = links.flatten()
-        table = pa.table({"block": batch.column("block").take(pc.list_parent_indices(links)), "a": pairs.field("a"), "b": pairs.field("b")})
-        counts = table.group_by(["block", "a", "b"], use_threads=False).aggregate([([], "count_all")])
-        blocks = batch.column("block").unique()
-        none = pa.array(np.full(len(blocks), -1, np.int32))
-        yield from counts.rename_columns(["block", "a", "b", "n"]).to_batches()
-        yield pa.record_batch([blocks, none, none, pa.array(np.zeros(len(blocks), np.int64))], ["block", "a", "b", "n"])
+        if not len(batch):
+            continue
+        blocks = batch.column("block").to_numpy()
+        starts = np.flatnonzero(np.r_[True, blocks[1:] != blocks[:-1]])
+        for start, end in zip(starts, np.r_[starts[1:], len(blocks)]):
+            pairs = batch.column("links").slice(start, end - start).flatten()
+            counts = pa.table({"a": pairs.field("a"), "b": pairs.field("b")}).group_by(["a", "b"], use_threads=False).aggregate(
+                [([], "count_all")]).combine_chunks()
+            columns = [np.r_[counts[c].to_numpy(), last] for c, last in (("a", -1), ("b", -1), ("count_all", 0))]
+            yield pa.record_batch([pa.array(np.full(len(columns[0]), blocks[start])), pa.array(columns[0], pa.int32()),
+                                   pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.int64())], ["block", "a", "b", "n"])
 
 
 def rate_links(aligned: DataFrame) -> DataFrame:
