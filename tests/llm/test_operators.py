@@ -11,7 +11,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from quarry.llm import components, decontaminate, html_text, licenses, minhash, mixing, quality, sharding, simhash, toxicity, url_filter
+from quarry.llm import decontaminate, html_text, licenses, minhash, mixing, quality, sharding, simhash, toxicity, url_filter
+from quarry.operators.graph import connected
 
 
 def sentence(draw, n, words=400):
@@ -149,7 +150,7 @@ def test_near_fingerprints_are_all_connected(spark):
     near = [(a, b) for a, b in combinations(signed, 2) if bin((a ^ b) % (1 << 64)).count("1") <= 3]
     expected = roots_of(signed, near)
     assert roots_of(signed, [tuple(r) for r in links.collect()]) == expected
-    found = {r["node"]: r["root"] for r in components.connected(links).collect()}
+    found = {r["node"]: r["root"] for r in connected(links).collect()}
     assert {n: found.get(n, n) for n in signed} == expected
 
 
