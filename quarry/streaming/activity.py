@@ -1,8 +1,8 @@
 """Sittings of users and rating bursts of movies, kept current while ratings stream in.
 
-Both jobs keep small counts per key and stretch of time in the stream's state, and write each count that a
-batch changes to a table (see :mod:`quarry.streaming.running`). A late row changes its own stretch, however late
-it is, so no row is dropped and the result doesn't depend on the batches. Sittings and bursts follow from the counts.
+Both jobs reduce each batch by itself and add what they find to a table, so a batch costs what its own rows cost and no
+state grows with the ratings seen. A late row counts at its own time, however late it is, so no row is dropped and the
+result doesn't depend on the batches. Sittings and bursts follow from the table.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import ratings as rt
+from quarry.sources import stores
 from quarry.streaming import running
 
 #: Ratings of a user at most so many minutes apart belong to one sitting.
 GAP_MINUTES = 30
 
-SITTING_PARTS_SCHEMA = ("user_id bigint, slot timestamp, first_at timestamp, last_at timestamp, n_ratings bigint, "
-                        "total double, movies array<bigint>")
+SITTING_PARTS_SCHEMA = ("user_id bigint, movie_id bigint, first_at timestamp, last_at timestamp, n_ratings bigint, "
+                        "total double")
 
 
 def _timed(ratings: DataFrame) -> DataFrame:
@@ -26,44 +27,46 @@ def _timed(ratings: DataFrame) -> DataFrame:
 
 
 def sitting_parts(ratings: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """What each user rated in each stretch of ``gap_minutes``; such a stretch never spans two sittings."""
-    return (_timed(ratings).groupBy("user_id", F.window("rated_at", f"{gap_minutes} minutes").alias("w"))
+    """Each user's ratings of a movie in each stretch of ``gap_minutes``; such a stretch never spans two sittings."""
+    return (_timed(ratings).groupBy("user_id", "movie_id", F.window("rated_at", f"{gap_minutes} minutes").alias("w"))
             .agg(F.min("rated_at").alias("first_at"), F.max("rated_at").alias("last_at"), F.count(F.lit(1)).alias("n_ratings"),
-                 F.sum(F.col("rating").cast("double")).alias("total"), F.collect_set("movie_id").alias("movies"))
-            .select("user_id", F.col("w.start").alias("slot"), "first_at", "last_at", "n_ratings", "total", "movies"))
+                 F.sum(F.col("rating").cast("double")).alias("total")).drop("w"))
 
 
 def sittings(parts: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """Join each user's stretches into sittings, of any length, that a longer gap ends.
+    """Join each user's parts into sittings, of any length, that a longer gap ends.
 
-    Columns: user_id, session_start, session_end, n_ratings (repeats included), n_movies, avg_rating. Movies are
-    counted in two steps, so a sitting with very many ratings is never gathered in one place.
+    Columns: user_id, session_start, session_end, n_ratings (repeats included), n_movies, avg_rating. Parts of the
+    same stretch may come from several batches.
     """
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    opens = F.col("first_at") > F.lag("last_at").over(in_order) + F.make_dt_interval(mins=F.lit(gap_minutes))
+    in_order = Window.partitionBy("user_id").orderBy("first_at")
+    until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.col("first_at") > until + F.make_dt_interval(mins=F.lit(gap_minutes))
     numbered = parts.withColumn("opens", F.coalesce(opens, F.lit(True)).cast("int")).withColumn(
         "sitting", F.sum("opens").over(in_order))
-    # a stretch's counts go with its first movie
-    each = numbered.select("*", F.posexplode_outer("movies").alias("place", "movie_id")).withColumn(
-        "counts", F.coalesce("place", F.lit(0)) == 0)
-    by_movie = each.groupBy("user_id", "sitting", "movie_id").agg(
-        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"),
-        F.sum(F.when(F.col("counts"), F.col("n_ratings"))).alias("n_ratings"), F.sum(F.when(F.col("counts"), F.col("total"))).alias("total"))
+    by_movie = numbered.groupBy("user_id", "sitting", "movie_id").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("n_ratings").alias("n_ratings"),
+        F.sum("total").alias("total"))
     return by_movie.groupBy("user_id", "sitting").agg(
         F.min("first_at").alias("session_start"), F.max("last_at").alias("session_end"), F.sum("n_ratings").alias("n_ratings"),
         F.count("movie_id").alias("n_movies"), (F.sum("total") / F.sum("n_ratings")).alias("avg_rating")).drop("sitting")
 
 
 def start_sittings(ratings: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Keep the counts behind :func:`read_sittings` current in ``table``."""
-    return running.start_update_table(sitting_parts(ratings), table, checkpoint)
+    """Add the parts behind :func:`read_sittings` to ``table``, one version per batch.
+
+    A batch that runs again after a failure keeps the version that it has already written, so no row counts twice.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stores.write_version(sitting_parts(batch), table, batch_id)
+
+    return (ratings.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(write).trigger(availableNow=True).start())
 
 
 def read_sittings(spark: SparkSession, table: str) -> DataFrame:
     """All sittings (see :func:`sittings`) of the ratings that have arrived."""
-    parts = running.read_current(spark, table, ["user_id", "slot"],
-                                 ["first_at", "last_at", "n_ratings", "total", "movies"], SITTING_PARTS_SCHEMA)
-    return sittings(parts)
+    return sittings(stores.read_all_versions(spark, table, SITTING_PARTS_SCHEMA))
 
 
 #: A burst has at least so many raters in a day, and more than so many times the mean of so many days before.

@@ -129,3 +129,11 @@ def test_late_ratings_take_a_burst_alert_back(spark, scratch):
     _ratings(spark, (50, 7, 4.0, 20 * day)).write.mode("append").parquet(inbox)
     _run(spark, inbox, RATINGS, start)
     assert read() == [(7, 21, 7, 2.0)]
+
+
+def test_a_repeated_batch_counts_once(spark, scratch):
+    inbox, out = scratch + "/in", scratch + "/out"
+    _ratings(spark, (1, 10, 4.0, 5), (1, 11, 5.0, 10)).write.parquet(inbox)
+    for checkpoint in ("/cp1", "/cp2"):  # a fresh checkpoint runs batch 0 again, as after a failure before its commit
+        _run(spark, inbox, RATINGS, lambda stream: activity.start_sittings(stream, out, scratch + checkpoint))
+    assert [(r.n_ratings, r.n_movies, r.avg_rating) for r in activity.read_sittings(spark, out).collect()] == [(2, 2, 4.5)]
