@@ -131,6 +131,17 @@ def test_late_ratings_take_a_burst_alert_back(spark, scratch):
     assert read() == [(7, 21, 7, 2.0)]
 
 
+def test_activity_streams_keep_no_state(spark, scratch):
+    # state would grow with every rating ever seen, and each batch would pay for it
+    inbox = scratch + "/in"
+    _ratings(spark, (1, 10, 4.0, 5), (2, 10, 5.0, 50)).write.parquet(inbox)
+    stream = spark.readStream.schema(RATINGS).parquet(inbox)
+    for query in (activity.start_sittings(stream, scratch + "/parts", scratch + "/cp1"),
+                  activity.start_burst_alerts(stream, scratch + "/raters", scratch + "/alerts", scratch + "/cp2")):
+        query.awaitTermination()
+        assert query.recentProgress and not any(p.stateOperators for p in query.recentProgress)
+
+
 def test_a_repeated_batch_counts_once(spark, scratch):
     inbox, out = scratch + "/in", scratch + "/out"
     _ratings(spark, (1, 10, 4.0, 5), (1, 11, 5.0, 10)).write.parquet(inbox)
