@@ -167,3 +167,21 @@ def test_catalogue_coverage_counts_distinct_shown_movies(spark):
     assert math.isclose(r["coverage"], 0.6)
     empty = rec.catalogue_coverage(top.limit(0), pool.limit(0)).first()
     assert (empty["n_movies"], empty["n_recommended"], empty["coverage"]) == (0, 0, None)
+
+
+def test_few_item_blocks_share_out_the_users(spark, small_model, monkeypatch):
+    # a user's factors are shuffled once per item block and iteration, so a fit keeps these few
+    ratings, _ = small_model
+    used = []
+    whole = rec.estimator
+
+    def noted(params, blocks):
+        als = whole(params, blocks)
+        used.append((als.getNumUserBlocks(), als.getNumItemBlocks()))
+        return als
+
+    monkeypatch.setattr(rec, "estimator", noted)
+    rec.fit(ratings, rec.Params(2, 1, 0.1))
+    rec.fit_grid(ratings, ratings, [(2, 1, 0.1)])
+    rec.fit(ratings, rec.Params(2, 1, 0.1), num_blocks=5)
+    assert used == [(10, 3), (10, 2), (5, 5)]
