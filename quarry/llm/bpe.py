@@ -110,7 +110,7 @@ class Transducer:
         return self.apart[left, right]
 
     def step(self, state: int, byte: int) -> int:
-        """The state after one more byte, times 2^32, plus the last token of the text up to here."""
+        """The state after one more byte, times 2^40, plus the last token of the text up to here."""
         grown, last = [], None
         for before, node in self.states[state]:
             node = self.after.get(node << 8 | byte)
@@ -122,30 +122,37 @@ class Transducer:
             if self.goes_on[node]:
                 grown.append((before, node))
         grown.append((last, 0))
-        self.steps[state << 8 | byte] = found = self.number(tuple(grown)) << 32 | last
+        self.steps[state << 8 | byte] = found = self.number(tuple(grown)) << 40 | last
         return found
 
     def encode(self, piece: bytes) -> list[int]:
         if len(self.states) > MOST_STATES:
             self.forget()
-        state, out = 0, []
-        last: list[int] = []  # of the text up to each byte since the last certain token
+        steps, tokens = self.steps, self.tokens
+        row, out = 0, []  # the state times 2^8: with a byte added, the key of its step
+        last: list[int] = []  # steps since the last certain token; each holds the last token of the text up to it
         for at in range(0, len(piece), AHEAD):
             for byte in piece[at:at + AHEAD]:
-                found = self.steps.get(state << 8 | byte) or self.step(state, byte)
-                state = found >> 32
-                last.append(found & 0xFFFFFFFF)
-            # go back from the open readings until they meet
-            places = {len(last)} if at + AHEAD >= len(piece) else {len(last) - self.depth[node] for _, node in self.states[state]}
-            while len(places) > 1:
-                place = max(places)
-                places.remove(place)
-                places.add(place - len(self.tokens[last[place - 1]]))
-            sure = place = places.pop()
-            certain = []
+                try:
+                    found = steps[row | byte]
+                except KeyError:
+                    found = self.step(row >> 8, byte)
+                last.append(found)
+                row = found >> 32
+            sure = len(last)
+            if at + AHEAD < len(piece):
+                # go back from the open readings until they meet
+                places = {len(last) - self.depth[node] for _, node in self.states[row >> 8]}
+                while len(places) > 1:
+                    place = max(places)
+                    places.remove(place)
+                    places.add(place - len(tokens[last[place - 1] & 0xFFFFFFFF]))
+                sure = places.pop()
+            certain, place = [], sure
             while place:
-                certain.append(last[place - 1])
-                place -= len(self.tokens[certain[-1]])
+                token = last[place - 1] & 0xFFFFFFFF
+                certain.append(token)
+                place -= len(tokens[token])
             out += reversed(certain)
             del last[:sure]
         return out
@@ -159,9 +166,13 @@ class Pieces(dict):
         self.transducer = transducer
 
     def __missing__(self, piece: str) -> bytes:
-        self[piece] = ids = array("i", self.transducer.encode(piece.encode())).tobytes()
+        self[piece] = ids = self.fresh(piece)
         return ids
 
+    def fresh(self, piece: str) -> bytes:
+        """The ids of ``piece``, not remembered here."""
+        return array("i", self.transducer.encode(piece.encode())).tobytes()
+
 
 class Words(dict):
     """The ids of a space and the word behind it. A word runs to the next space and may hold several pieces."""
@@ -171,7 +182,7 @@ class Words(dict):
         self.pieces = pieces
 
     def __missing__(self, word: str) -> bytes:
-        self[word] = ids = self.pieces[" " + word] if word.isalpha() else b"".join(map(self.pieces.__getitem__, CUT(" " + word)))
+        self[word] = ids = self.pieces.fresh(" " + word) if word.isalpha() else b"".join(map(self.pieces.__getitem__, CUT(" " + word)))
         return ids
 
 

@@ -131,3 +131,9 @@ def test_aligned_tokens_and_their_counts(spark, monkeypatch):
         assert (r["n_groups"], r["n_links"]) == (len(groups[i]), links[i].total())
         assert r["count_sum"] == sum(n * counts[p] for p, n in links[i].items())
         assert r["n_best"] == sum(n for p, n in links[i].items() if counts[p] == highest[p[0]])
+
+
+def test_plain_words_are_remembered_once():
+    tokenizer = bpe.Tokenizer({bytes([b]): b for b in range(256)})
+    assert tokenizer.encode("ab cd ef!") == tokenizer.encode("ab cd ef!") == np.frombuffer(b"ab cd ef!", np.uint8).astype(np.int32).tobytes()
+    assert set(tokenizer.words) == {"cd", "ef!"} and " cd" not in tokenizer.pieces
