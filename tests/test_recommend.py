@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import recommend as rec
+from quarry.session import ensure_checkpoint_dir
 
 
 @pytest.fixture(scope="module")
@@ -185,3 +187,13 @@ def test_few_item_blocks_share_out_the_users(spark, small_model, monkeypatch):
     rec.fit_grid(ratings, ratings, [(2, 1, 0.1)])
     rec.fit(ratings, rec.Params(2, 1, 0.1), num_blocks=5)
     assert used == [(10, 3), (10, 2), (5, 5)]
+
+
+def test_fitted_model_keeps_few_shuffles(spark):
+    # shuffle files stay on disk while the model's lineage names their shuffles; 20 iterations have 40
+    ensure_checkpoint_dir(spark)
+    ratings = spark.createDataFrame([(u, m, float(1 + u * m % 5)) for u in range(20) for m in range(8)],
+                                    "user_id int, movie_id int, rating float")
+    model = rec.fit(ratings, rec.Params(2, 20, 0.1))
+    lineage = model.userFactors.rdd.toDebugString().decode()
+    assert len(set(re.findall(r"ShuffledRDD\[(\d+)\]", lineage))) < 10
