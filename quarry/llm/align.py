@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from array import array
 from collections.abc import Callable, Iterator
 from itertools import chain
@@ -18,7 +19,7 @@ from quarry.llm.columns import quoted, spelled, text_blocks
 from quarry.session import run_folder
 
 #: Characters of text whose links are counted together, and that are aligned at once.
-BLOCK_CHARS, PART_CHARS = 1 << 20, 1 << 18
+BLOCK_CHARS, PART_CHARS = 1 << 20, 1 << 17
 #: Words whose tokens a worker remembers before it forgets those not met since.
 MOST_WORDS = 50_000
 
@@ -62,6 +63,8 @@ class ByteLevel:
     def __init__(self, file: str):
         from tokenizers import Tokenizer
 
+        # Spark's tasks share out the cores already; threads in each of them would only take memory
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.words = Tokenizer.from_str(file), Words()
         self.tokenizer.encode_special_tokens = True
         signs = byte_alphabet()

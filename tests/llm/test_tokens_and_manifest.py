@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
+import subprocess
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -137,3 +140,18 @@ def test_plain_words_are_remembered_once():
     tokenizer = bpe.Tokenizer({bytes([b]): b for b in range(256)})
     assert tokenizer.encode("ab cd ef!") == tokenizer.encode("ab cd ef!") == np.frombuffer(b"ab cd ef!", np.uint8).astype(np.int32).tobytes()
     assert set(tokenizer.words) == {"cd", "ef!"} and " cd" not in tokenizer.pieces
+
+
+def test_byte_level_tokens_start_no_threads():
+    code = """
+import os
+from quarry.llm import align, queries
+side = align.ByteLevel(open(queries.tokenizer_file("byte_bpe_50k.json"), encoding="utf-8").read())
+before = len(os.listdir("/proc/self/task"))
+side.encode([" ".join(f"word{i}" for i in range(5000))])
+print(len(os.listdir("/proc/self/task")) - before)
+"""
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    done = subprocess.run([sys.executable, "-c", code], env=env | {"PYTHONPATH": os.pathsep.join(sys.path)},
+                          capture_output=True, text=True, check=True)
+    assert done.stdout.strip() == "0"
