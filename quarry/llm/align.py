@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Callable, Iterator
-from itertools import chain
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from quarry.session import run_folder
 #: Characters of text whose links are counted together, and that are aligned at once.
 BLOCK_CHARS, PART_CHARS = 1 << 20, 1 << 17
 #: Words whose tokens a worker remembers before it forgets those not met since.
-MOST_WORDS = 50_000
+MOST_WORDS = 150_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -31,30 +31,46 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+def cut_words(texts: list[str]) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """The different words of ``texts``, the place among them of every word, and where each text's words begin.
+
+    Words are cut at spaces. A text with a double space, a space at one end or one between no-break spaces is one word,
+    since tokens may hold several spaces.
+    """
+    whole = pa.array(texts, pa.string())
+    single = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1), pa.int32()), whole)
+    cut = pc.if_else(pc.match_substring_regex(whole, "^ | $|  |\u00a0 \u00a0"), single, pc.split_pattern(whole, " "))
+    found = cut.flatten().dictionary_encode()
+    return found.dictionary, found.indices, cut.offsets
+
+
 class Words(dict):
-    """Token ids, as bytes, of words with a space before them. No token reaches over a space into the next word."""
+    """The token ids, as bytes, that both vocabularies have for a word with a space before it.
 
-    old: dict[str, bytes] = {}
+    No token reaches over a space into the next word.
+    """
 
-    def encode(self, texts: list[str], encode: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
-        """The ids of whole texts with a space before them; ``encode`` is asked for words not met before.
+    def __init__(self, one: ByteLevel | PieceLevel, other: ByteLevel | PieceLevel):
+        super().__init__()
+        self.sides, self.old = (one, other), {}
 
-        A text with a double space, or with a space at one end, is encoded whole, since tokens may hold several spaces.
-        """
+    def encode(self, words: list[str]) -> list[pa.ListArray]:
+        """The ids of each of ``words``, which are all different, on both sides. Only words not met before are encoded."""
         if len(self) > MOST_WORDS:  # words that still come are taken over from the old ones
             self.old = dict(self)
             self.clear()
-        cut = [t.split(" ") for t in texts]
-        cut = [[t] if "" in words else words for t, words in zip(texts, cut)]
-        new = set(chain.from_iterable(cut)).difference(self)
+        new = [w for w in words if w not in self]
         self.update({w: self.old[w] for w in new if w in self.old})
-        new = list(new.difference(self.old))
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            self.update(zip(part, [array("i", ids).tobytes() for ids in encode(part)]))
-        packed = [b"".join(map(self.__getitem__, words)) for words in cut]
-        ends = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        new = [w for w in new if w not in self.old]
+        for some in ([w for w in new if " " not in w], [w for w in new if " " in w]):
+            for at in range(0, len(some), 10_000):
+                part = some[at:at + 10_000]
+                self.update(zip(part, zip(*[side.encode(part) for side in self.sides])))
+        both = []
+        for packed in zip(*map(self.get, words)):
+            ends = np.cumsum([0, *map(len, packed)]) // 4
+            both.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32))))
+        return both
 
 
 class ByteLevel:
@@ -65,14 +81,25 @@ class ByteLevel:
 
         # Spark's tasks share out the cores already; threads in each of them would only take memory
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer, self.words = Tokenizer.from_str(file), Words()
+        self.tokenizer = Tokenizer.from_str(file)
         self.tokenizer.encode_special_tokens = True
         signs = byte_alphabet()
         self.tokens = [bytes(signs.get(c, 0) for c in self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())]
+        self.spaced = np.array([t.startswith(b" ") for t in self.tokens])
 
-    def encode(self, texts: list[str]) -> pa.ListArray:
-        return self.words.encode(texts, lambda words: [
-            e.ids for e in self.tokenizer.encode_batch_fast([" " + w for w in words], add_special_tokens=False)])
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it. Either all or none of ``words`` hold spaces themselves.
+
+        If none does, they are encoded as one text, which takes half the time, and cut where a token begins with a space.
+        """
+        if " " not in words[0]:
+            [text] = self.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)
+            ids = np.array(text.ids, np.int32)
+            starts = np.flatnonzero(self.spaced[ids])
+            if len(starts) == len(words):
+                packed, at = ids.tobytes(), [*(starts * 4).tolist(), len(ids) * 4]
+                return [packed[i:j] for i, j in pairwise(at)]
+        return [array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
 
 
 class PieceLevel:
@@ -81,13 +108,14 @@ class PieceLevel:
     def __init__(self, file: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        self.processor, self.words = SentencePieceProcessor(model_proto=file), Words()
+        self.processor = SentencePieceProcessor(model_proto=file)
         pieces = [self.processor.id_to_piece(i) for i in range(self.processor.get_piece_size())]
         self.tokens = [bytes([int(p[3:5], 16)]) if self.processor.is_byte(i) else p.replace("▁", " ").encode()
                        for i, p in enumerate(pieces)]
 
-    def encode(self, texts: list[str]) -> pa.ListArray:
-        return self.words.encode(texts, lambda words: self.processor.encode(words, num_threads=1))
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it."""
+        return [array("i", ids).tobytes() for ids in self.processor.encode(words, num_threads=1)]
 
 
 def joined(ids: pa.Array, starts: np.ndarray) -> pa.Array:
@@ -95,15 +123,17 @@ def joined(ids: pa.Array, starts: np.ndarray) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), ids.cast(pa.string())), ",")
 
 
-def align_block(texts: list[str], one: ByteLevel | PieceLevel, other: ByteLevel | PieceLevel) -> pa.Table:
+def align_block(texts: list[str], words: Words) -> pa.Table:
     """(n_a, n_b, n_groups, n_links, groups, links) of each text.
 
     Groups end at the byte offsets where a token of both sides ends. Offsets run on over the texts, so an offset is a key
     of its own and a text's last one closes its last group.
     """
     sides, whole = [], np.ones(len(texts), bool)
-    for side in (one, other):
-        lists = side.encode(texts)
+    different, places, starts = cut_words(texts)
+    for side, found in zip(words.sides, words.encode(different.to_pylist())):
+        found = found.take(places)
+        lists = pa.ListArray.from_arrays(found.offsets.take(starts), found.flatten())
         sides.append((lists, pa.array(side.tokens, pa.binary())))
         spelling = spelled(lists.flatten(), sides[-1][1], lists.offsets.to_numpy())
         whole &= np.fromiter((s.as_py() == b" " + t.encode() for s, t in zip(spelling, texts)), bool, len(texts))
@@ -117,11 +147,12 @@ def align_block(texts: list[str], one: ByteLevel | PieceLevel, other: ByteLevel
         tables.append(pa.table({"doc": doc, name: ids, "end": end}))
         counts.append(pc.list_value_length(own).to_numpy(zero_copy_only=False))
         flat.append(ids)
-    shared = tables[0].select(["end"]).join(tables[1].select(["doc", "end"]), "end", join_type="inner", use_threads=False).sort_by("end")
-    ends = shared["end"].to_numpy()
+    all_ends = [t["end"].to_numpy() for t in tables]
+    ends = np.intersect1d(*all_ends, assume_unique=True)
+    doc_of = tables[1]["doc"].to_numpy()[np.searchsorted(all_ends[1], ends)]
     grouped = []
-    for name, table in zip("ab", tables):
-        group = np.searchsorted(ends, table["end"].to_numpy())
+    for name, table, own_ends in zip("ab", tables, all_ends):
+        group = np.searchsorted(ends, own_ends)
         bounds.append(np.searchsorted(group, np.arange(len(ends) + 1)))
         # an id counts once in a group that repeats it, so long runs of one sign make few pairs
         long = np.diff(bounds[-1])[group] > 4
@@ -129,7 +160,6 @@ def align_block(texts: list[str], one: ByteLevel | PieceLevel, other: ByteLevel
         some = once.filter(pa.array(long)).group_by(["group", name], use_threads=False).aggregate([("n", "sum")])
         grouped.append(pa.concat_tables([once.filter(pa.array(~long)), some.rename_columns(["group", name, "n"])]).sort_by("group")
                        if long.any() else once)
-    doc_of = shared["doc"].to_numpy()
     # every id of one side with every id of the other side in its group
     one_group, other_group = (t["group"].to_numpy() for t in grouped)
     first = np.searchsorted(other_group, np.arange(len(ends) + 1))
@@ -174,11 +204,11 @@ def align_tokens(docs: DataFrame, byte_level: str, piece_level: str, text: str =
 
     @F.arrow_udf(FOUND)
     def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        sides = ByteLevel(files.value[0]), PieceLevel(files.value[1])
+        words = Words(ByteLevel(files.value[0]), PieceLevel(files.value[1]))
         number, size = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             for texts in text_blocks(batch, PART_CHARS):
-                table = align_block(texts, *sides).append_column("block", pa.array(np.full(len(texts), number)))
+                table = align_block(texts, words).append_column("block", pa.array(np.full(len(texts), number)))
                 yield from table.combine_chunks().to_struct_array().chunks
                 size += sum(map(len, texts))
                 if size >= BLOCK_CHARS:

@@ -8,6 +8,7 @@ import random
 import subprocess
 import sys
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -142,6 +143,20 @@ def test_plain_words_are_remembered_once():
     assert set(tokenizer.words) == {"cd", "ef!"} and " cd" not in tokenizer.pieces
 
 
+def test_new_words_are_encoded_together_like_whole_texts():
+    with open(queries.tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as a, \
+            open(queries.tokenizer_file("piece_bpe_32k.model"), "rb") as b:
+        sides = align.ByteLevel(a.read()), align.PieceLevel(b.read())
+    texts = ["the cat, the\n dog\n \tran", "two  spaces here", " the cat ", "a \u00a0 \u00a0 \u00a0 b", "it's \u2581 9\u00e9t\u00e9 \n x", "dog"]
+    asked = []
+    encode = sides[0].tokenizer.encode_batch_fast
+    sides[0].tokenizer = SimpleNamespace(encode=sides[0].tokenizer.encode, encode_batch_fast=lambda some, **how: asked.append(some) or encode(some, **how))
+    found = align.align_block(texts, align.Words(*sides)).to_pylist()
+    assert [r["groups"] for r in found] == [
+        ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in plain_alignment(t, *sides)) for t in texts]
+    assert [len(some) for some in asked] == [1, 3]  # all words without spaces at once, then the texts that stay whole
+
+
 def test_byte_level_tokens_start_no_threads():
     code = """
 import os
