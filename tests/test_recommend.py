@@ -197,3 +197,15 @@ def test_fitted_model_keeps_few_shuffles(spark):
     model = rec.fit(ratings, rec.Params(2, 20, 0.1))
     lineage = model.userFactors.rdd.toDebugString().decode()
     assert len(set(re.findall(r"ShuffledRDD\[(\d+)\]", lineage))) < 10
+
+
+def test_every_iteration_frees_the_shuffles_before_it(spark):
+    ensure_checkpoint_dir(spark)
+    ratings = spark.createDataFrame([(u, m, float(1 + u * m % 5)) for u in range(20) for m in range(8)],
+                                    "user_id int, movie_id int, rating float")
+
+    def kept(iterations):
+        lineage = rec.fit(ratings, rec.Params(2, iterations, 0.1)).userFactors.rdd.toDebugString().decode()
+        return len(set(re.findall(r"ShuffledRDD\[(\d+)\]", lineage)))
+
+    assert kept(1) == kept(6) == kept(20)
